@@ -35,3 +35,24 @@ def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint to the shared checkpoint folder (never ``localCheckpoint``)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work.
+
+    A large input already arrives in many splits and is returned unchanged; a
+    small table stored as one file would otherwise be parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def fixed_partitions(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition into the session's shuffle partition count, which adaptive execution keeps.
+
+    Used before a fan-out (one row becoming hundreds): adaptive coalescing
+    sizes partitions by their *input*, and would otherwise squeeze a small
+    input that is about to grow a hundredfold into a single task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)

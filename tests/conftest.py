@@ -100,3 +100,17 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False, columns: list[st
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for i, (g, w) in enumerate(zip(got, want)):
         assert g == w, f"row {i}: spark {g} != sql {w}"
+
+
+def assert_same_in_duckdb(spark_df, con, sql: str, scratch: str):
+    """Exact multiset comparison of a large result, done inside DuckDB."""
+    path = os.path.join(scratch, "result")
+    spark_df.write.mode("errorifexists").parquet(path)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want AS {sql}")
+    n_got = con.execute("SELECT count(*) FROM got").fetchall()[0][0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchall()[0][0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    extra = con.execute("SELECT count(*) FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want)").fetchall()[0][0]
+    missing = con.execute("SELECT count(*) FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got)").fetchall()[0][0]
+    assert extra == 0 and missing == 0, f"{extra} unexpected rows, {missing} missing rows"
