@@ -43,6 +43,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     A large input already arrives in many splits and is returned unchanged; a
     small table stored as one file would otherwise be parsed by a single task.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
