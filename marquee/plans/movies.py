@@ -339,3 +339,9 @@ WHERE m.release_date < DATE '{DEFAULT_CUTOFF_YEAR}-01-01'
 def old_movies_rating_stats_job(spark: SparkSession, folder: str,
                                 cutoff_year: int = DEFAULT_CUTOFF_YEAR) -> DataFrame:
     return catalog.old_movies_rating_stats(_movies(spark, folder), _ratings(spark, folder), cutoff_year)
+
+
+def approx_movie_neighbours_job(spark: SparkSession, folder: str, min_score: float = 0.97,
+                                min_pairs: int = 50, k: int = 10, sample_per_viewer: int = 200) -> DataFrame:
+    """Approximate top-``k`` similar movies of every movie, with exact scores, for very large rating sets."""
+    return similarity.approx_movie_neighbours(_ratings(spark, folder), min_score, min_pairs, k, sample_per_viewer)
