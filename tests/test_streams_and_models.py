@@ -160,3 +160,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "StringContains(element,TMIN)" in plan
     assert "ReadSchema: struct<station_id:string,element:string,value:int>" in plan
     assert "obs_date" not in plan
+
+
+def test_candidate_blocks_give_the_same_top_k(spark):
+    ratings = load_table(spark, sf_dir("sf0.001"), "ratings")
+    rm = recommend.fit_rating_model(ratings)
+    users = ratings.select("user_id")
+    cands = ratings.select("movie_id").distinct()
+    one = recommend.recommend_among(rm, users, cands, 4)
+    many = recommend.recommend_among(rm, users, cands, 4, block_size=7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    for df in (one, many):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
