@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import logs, recommend
-from marquee.plans import movies, survey
+from marquee.plans import movies, side_tables
 from marquee.streaming import logs as streams
 from marquee.streaming.batches import latest_per_key, read_batches, write_batch
 from marquee.tables import load_table
@@ -146,7 +146,7 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [movies.most_rated_movies_named_job, movies.movie_similarities_job,
-                                 movies.similar_movies_job, survey.station_temperature_range_job])
+                                 movies.similar_movies_job, side_tables.station_temperature_range_job])
 def test_plans_have_no_python_or_cartesian_nodes(spark, job):
     plan = _plan(job(spark, sf_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -154,7 +154,7 @@ def test_plans_have_no_python_or_cartesian_nodes(spark, job):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
-    df = survey.readings_of_element_job(spark, sf_dir("sf0.001")).select("station_id", "value")
+    df = side_tables.readings_of_element_job(spark, sf_dir("sf0.001")).select("station_id", "value")
     df.collect()
     plan = _plan(df)
     assert "StringContains(element,TMIN)" in plan
