@@ -204,26 +204,30 @@ def similar_movies_all_job(spark: SparkSession, folder: str, min_score: float =
     return similarity.similar_movies_all(sims, min_score, min_pairs, k)
 
 
-def rating_model_fit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the rating model, save it for reuse, and return its fitted predictions."""
+def rating_model_fit_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit the rating model, save it for the recommendation jobs, and return its fitted predictions."""
     ratings = _ratings(spark, folder)
     rm = recommend.fit_rating_model(ratings)
-    rm.model.write().save(scratch_path(spark, "rating-model"))
+    recommend.save_rating_model(rm, model_path or scratch_path(spark, "rating-model"))
     return recommend.fitted_predictions(rm, ratings)
 
 
+def _model(spark: SparkSession, ratings: DataFrame, model_path: str | None) -> recommend.RatingModel:
+    return recommend.load_rating_model(spark, model_path) if model_path else recommend.fit_rating_model(ratings)
+
+
 def recommend_for_viewer_job(spark: SparkSession, folder: str, user: int = DEFAULT_USER,
-                             more_than: int = 100, k: int = 20) -> DataFrame:
+                             more_than: int = 100, k: int = 20, model_path: str | None = None) -> DataFrame:
+    """One viewer's top picks; uses the model saved at ``model_path`` or fits one."""
     ratings, movies = _ratings(spark, folder), _movies(spark, folder)
-    rm = recommend.fit_rating_model(ratings)
-    return recommend.recommend_for_viewer(rm, ratings, movies, user, more_than, k)
+    return recommend.recommend_for_viewer(_model(spark, ratings, model_path), ratings, movies, user, more_than, k)
 
 
 def recommend_for_all_viewers_job(spark: SparkSession, folder: str, more_than: int = 100,
-                                  k: int = 10) -> DataFrame:
+                                  k: int = 10, model_path: str | None = None) -> DataFrame:
+    """Every viewer's top picks; uses the model saved at ``model_path`` or fits one."""
     ratings = _ratings(spark, folder)
-    rm = recommend.fit_rating_model(ratings)
-    return recommend.recommend_for_all_viewers(rm, ratings, more_than, k)
+    return recommend.recommend_for_all_viewers(_model(spark, ratings, model_path), ratings, more_than, k)
 
 
 _MERGED_VIEWERS = """

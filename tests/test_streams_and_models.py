@@ -173,3 +173,14 @@ def test_candidate_blocks_give_the_same_top_k(spark):
     for df in (one, many):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_saved_model_is_reused(spark, tmp_path):
+    folder = sf_dir("sf0.001")
+    path = str(tmp_path / "model")
+    fitted = movies.rating_model_fit_job(spark, folder, model_path=path)
+    loaded = recommend.load_rating_model(spark, path)
+    again = recommend.fitted_predictions(loaded, load_table(spark, folder, "ratings"))
+    assert fitted.exceptAll(again).count() == 0
+    picks = movies.recommend_for_viewer_job(spark, folder, model_path=path, more_than=5, k=3)
+    assert picks.count() <= 3
