@@ -180,7 +180,11 @@ ORDER BY c.score DESC, c.n_pairs DESC, c.movie_id
 
 
 def similar_movies_job(spark: SparkSession, folder: str, movie: int = DEFAULT_MOVIE,
-                       min_score: float = 0.97, min_pairs: int = 50, k: int = 10) -> DataFrame:
+                       min_score: float = 0.97, min_pairs: int = 50, k: int = 10, report: bool = True) -> DataFrame:
+    """Best matches for one movie; first reports the movie's own title."""
+    if report:
+        title = R.movie_title_lookup(_movies(spark, folder), movie).limit(1).collect()
+        print(f"movies similar to {movie}: {title[0][0] if title else '(not in the catalog)'}")
     return similarity.similar_movies(_ratings(spark, folder), _movies(spark, folder), movie,
                                      min_score, min_pairs, k)
 
@@ -218,8 +222,14 @@ def _model(spark: SparkSession, ratings: DataFrame, model_path: str | None) -> r
 
 def recommend_for_viewer_job(spark: SparkSession, folder: str, user: int = DEFAULT_USER,
                              more_than: int = 100, k: int = 20, model_path: str | None = None) -> DataFrame:
-    """One viewer's top picks; uses the model saved at ``model_path`` or fits one."""
+    """One viewer's top picks; prints the viewer's own ratings first.
+
+    Uses the model saved at ``model_path`` or fits one.
+    """
     ratings, movies = _ratings(spark, folder), _movies(spark, folder)
+    print(f"viewer {user} rated:")
+    for row in R.viewer_history(ratings, movies, user).toLocalIterator():
+        print(f"  {row['movie_id']}\t{row['rating']}\t{row['title']}")
     return recommend.recommend_for_viewer(_model(spark, ratings, model_path), ratings, movies, user, more_than, k)
 
 
