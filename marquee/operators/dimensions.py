@@ -2,11 +2,12 @@
 
 Two shapes occur:
 
-* a *bounded* result (a top-k list, one looked-up row): the dimension is first
-  reduced with a left-semi join against the result's keys, which broadcasts
-  the few keys instead of shuffling the dimension, and the reduced dimension
-  (at most one row per key, since dimension keys are unique) is broadcast
-  back;
+* a *bounded* result (a top-k list, one looked-up row): the result is
+  computed once and checkpointed (it has few rows, and both the key list and
+  the final join read it), the dimension is reduced with a left-semi join
+  against the result's keys, which broadcasts the few keys instead of
+  shuffling the dimension, and the reduced dimension (at most one row per
+  key, since dimension keys are unique) is broadcast back;
 * an *unbounded* fact table (every rating row): the dimension is broadcast
   only if a bounded count proves it small; otherwise the join is a shuffle
   join that adaptive execution can split when one key (a blockbuster movie)
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marquee.plans.physical import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from marquee.plans.physical import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 
 def attach_to_small(small: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
@@ -25,6 +26,7 @@ def attach_to_small(small: DataFrame, dim: DataFrame, key: str, attrs: list[str]
 
     Rows of ``small`` whose key is absent from ``dim`` keep NULL attributes.
     """
+    small = cut_lineage(small)
     keys = small.select(key).where(F.col(key).isNotNull())
     reduced = dim.select(key, *attrs).join(F.broadcast(keys), key, "left_semi")
     return small.join(F.broadcast(reduced), key, "left")
