@@ -24,10 +24,15 @@ def latest_changes(updates: DataFrame, key: str = "user_id", order_by: str = "up
 
 def upsert(current: DataFrame, incoming: DataFrame, key: str = "user_id",
            order_by: str = "updated_at", attrs: tuple[str, ...] = PROFILE) -> DataFrame:
-    """Keyed merge: the winning incoming row replaces the current row; other rows stay."""
-    winners = latest_changes(incoming, key, order_by, attrs)
-    kept = current.select(key, *attrs).join(winners.select(key), key, "left_anti")
-    return kept.unionByName(winners)
+    """Keyed merge: the winning incoming row replaces the current row; other rows stay.
+
+    One full outer join on the key; a NULL inside the winning row stays NULL.
+    """
+    winners = latest_changes(incoming, key, order_by, attrs).select(
+        key, F.lit(True).alias("_won"), *[F.col(a).alias(f"_new_{a}") for a in attrs])
+    merged = current.select(key, *attrs).join(winners, key, "full_outer")
+    return merged.select(key, *[F.when(F.col("_won"), F.col(f"_new_{a}")).otherwise(F.col(a)).alias(a)
+                                for a in attrs])
 
 
 def younger_than(viewers: DataFrame, age: int = 20) -> DataFrame:

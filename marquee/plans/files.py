@@ -77,7 +77,7 @@ def hero_connections_from_text_files(spark: SparkSession, names_path: str, links
     """``kind, hero_id, name, connections``: the most connected hero, then all least connected ones."""
     hero_names = names.read_quoted_names(spark, names_path)
     adjacency = graph.parse_adjacency(text.read_lines(spark, links_path), "value", keep=())
-    degrees = graph.hero_degrees(adjacency)
+    degrees = cut_lineage(graph.hero_degrees(adjacency))  # read by both reports
     most = graph.most_connected(degrees, hero_names).select(F.lit("most").alias("kind"), "*")
     least = graph.least_connected(degrees, hero_names).select(F.lit("least").alias("kind"), "*")
     return most.unionByName(least)
