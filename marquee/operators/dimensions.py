@@ -18,15 +18,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from marquee.plans.physical import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage
+from marquee.plans.physical import DEFAULT_BROADCAST_ROWS, broadcast_if_small, cut_lineage, has_at_most
 
 
-def attach_to_small(small: DataFrame, dim: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+def attach_to_small(small: DataFrame, dim: DataFrame, key: str, attrs: list[str],
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left-join ``attrs`` of ``dim`` onto ``small``, a result with few rows (e.g. a top-k).
 
     Rows of ``small`` whose key is absent from ``dim`` keep NULL attributes.
+    If ``small`` turns out to hold more than ``max_rows`` rows, the general
+    :func:`attach_to_large` path is used instead of broadcasting it.
     """
     small = cut_lineage(small)
+    if not has_at_most(small, max_rows):
+        return attach_to_large(small, dim, key, attrs)
     keys = small.select(key).where(F.col(key).isNotNull())
     reduced = dim.select(key, *attrs).join(F.broadcast(keys), key, "left_semi")
     return small.join(F.broadcast(reduced), key, "left")

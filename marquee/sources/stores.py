@@ -77,9 +77,15 @@ def replace_catalog_table(spark: SparkSession, df: DataFrame, table: str, locati
 
     The table is external: dropping it forgets the old definition without
     touching files, and the new definition points at a new snapshot folder,
-    so no row of an earlier load is visible.  Returns the table read back.
+    so no row of an earlier load is visible.  A managed table of that name is
+    never dropped (that would delete data this job did not write).  Returns
+    the table read back.
     """
     path = f"{location.rstrip('/')}/snapshot={new_snapshot_id()}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind != "EXTERNAL":
+            raise RuntimeError(f"table {table} is {kind}; dropping it would delete its data, so it is left alone")
+        spark.sql(f"DROP TABLE {table}")
     df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(table)
     return spark.table(table)

@@ -273,3 +273,17 @@ def test_sliding_windows_cross_chunk_boundaries(spark):
         for e in range(s + 1, s + 301):
             want[(e, u)] = want.get((e, u), 0) + 1
     assert got == want
+
+
+def test_wide_table_is_rebuilt_without_keeping_old_rows(spark, tmp_path):
+    from marquee.sources import stores
+
+    first = spark.createDataFrame([(1, {10: 5})], "row_key bigint, cells map<bigint,int>")
+    second = spark.createDataFrame([(2, {20: 3})], "row_key bigint, cells map<bigint,int>")
+    stores.replace_catalog_table(spark, first, "wide_check", str(tmp_path))
+    again = stores.replace_catalog_table(spark, second, "wide_check", str(tmp_path))
+    assert [tuple(r) for r in again.collect()] == [(2, {20: 3})]
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("managed_check")
+    with pytest.raises(RuntimeError):
+        stores.replace_catalog_table(spark, second, "managed_check", str(tmp_path))
+    assert spark.table("managed_check").count() == 1
