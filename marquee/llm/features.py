@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from itertools import chain
+from operator import eq
 
 import numpy as np
 
 KEPT_WORDS = 500_000
+#: Turns the number of a feature into that of "three words share it".
+SHARED = 0x9E3779B1
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -16,8 +20,9 @@ class WordFeatures(dict):
 
     A word gives its letters in lower case whole, their first three to six
     characters, and its shape: runs of capitals, small letters and digits as one
-    character each, marks as they are.  Pairs of neighbouring words give the
-    pair of shapes.  Numbers are hashes below ``2 ** bits``.
+    character each, marks as they are.  What three or more different words of a
+    text share gives a feature of its own, and so does a pair of equal
+    neighbouring words.  Numbers are hashes below ``2 ** bits``.
     """
 
     def __init__(self, bits: int):
@@ -43,7 +48,10 @@ class WordFeatures(dict):
         """The distinct feature numbers of a text, ascending; none for a null or empty text."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        words = set((text or "").split())
-        numbers: set[int] = set()
-        numbers.update(*map(self.__getitem__, words))
-        return np.array(sorted(numbers), np.int64)
+        words = (text or "").split()
+        found = np.fromiter(chain.from_iterable(map(self.__getitem__, set(words))), np.int64)
+        numbers, times = np.unique(found, return_counts=True)
+        shared = numbers[times > 2] * SHARED & self.mask
+        pairs = sum(map(eq, words, words[1:]))
+        again = [self._number(f"pairs {k}") for k in range(10 * pairs // max(1, len(words)) + (pairs > 0))]
+        return np.union1d(np.union1d(numbers, shared), np.array(again, np.int64)).astype(np.int32)

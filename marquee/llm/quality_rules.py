@@ -6,6 +6,7 @@ Everything here is built-in expressions: no Python runs on the executors.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -19,23 +20,24 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A text fails when ``fails`` is true; ``fails`` may use ``text`` and the columns of :func:`text_measures`."""
+    """A text fails when ``fails`` is true of its measures (see :func:`text_measures`)."""
 
     name: str
-    fails: str
+    fails: Callable[[Mapping[str, Column]], Column]
 
 
 #: Rules that any text must pass: long enough, and mostly not the same few words again and again.
 BASE_RULES = (
-    Rule("too_short", "n_words < 50"),
-    Rule("repeats_itself", "100 * n_repeat_words > 50 * n_words"),
+    Rule("too_short", lambda m: m["n_words"] < 50),
+    Rule("repeats_itself", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
 )
 #: Further signs of text that nobody wrote to be read.
 MORE_RULES = (
-    Rule("many_symbols", "10 * n_symbols > n_words"),
-    Rule("odd_word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    Rule("repeated_lines", "n_dup_lines >= 3 and 10 * n_dup_lines > 3 * regexp_count(text, '\\n')"),
-    Rule("shouting", "2 * char_length(regexp_replace(text, '[^\\\\p{Lu}]+', '')) > word_chars"),
+    Rule("many_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
+    Rule("short_words", lambda m: m["word_chars"] < 2 * m["n_words"]),
+    Rule("long_words", lambda m: m["word_chars"] > 15 * m["n_words"]),
+    Rule("repeated_lines", lambda m: 10 * m["n_dup_lines"] > 3 * F.regexp_count(m["text"], F.lit("\n")) + 20),
+    Rule("shouting", lambda m: 2 * F.char_length(F.regexp_replace(m["text"], r"[^\p{Lu}]+", "")) > m["word_chars"]),
 )
 #: Rows on which cost and selectivity are estimated; they decide the order of rules, never a verdict.
 SAMPLE_ROWS = 2000
@@ -82,31 +84,23 @@ def repeated_words(words: Column) -> Column:
     return _bound(words, of)
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """Counts that the rules use, all ``long``; a null text counts as empty.
+def text_measures(text: Column, words: Column) -> dict[str, Column]:
+    """Counts that the rules use, all ``long``, for a text that is not null and its words.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line) and
     ``n_repeat_words`` (see :func:`repeated_words`).
     """
-    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
     size = F.octet_length
-    counts = _bound(_words(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
-                                                     repeated_words(w).cast("long").alias("n_repeat_words")))
-    return {
-        "words": counts,
-        "word_chars": (F.char_length(text) - size(text) + size(_without(text, BLANKS))).cast("long"),
-        "n_symbols": (size(text) - size(_without(text, SYMBOLS))).cast("long"),
-        "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.char_length(text) - size(text) + size(_without(text, BLANKS)),
+        "n_symbols": size(text) - size(_without(text, SYMBOLS)),
+        "n_dup_lines": _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
+        "n_repeat_words": repeated_words(words),
     }
-
-
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` (null as empty) and the measures of every row."""
-    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                        *(c.alias(name) for name, c in text_measures(F.col("text")).items()))
-            .select("doc_id", "text", "words.n_words", "word_chars", "n_symbols", "n_dup_lines", "words.n_repeat_words"))
+    return {"text": text} | {name: count.cast("long") for name, count in counts.items()}
 
 
 def cheapest_first(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
@@ -115,25 +109,35 @@ def cheapest_first(docs: DataFrame, rules: tuple[Rule, ...], sample_rows: int =
     A text is rejected by the first rule it fails, so this order decides the
     time but not the verdict.
     """
-    sample = measured(docs.limit(sample_rows)).persist()
+    sample = docs.limit(sample_rows).select(F.coalesce("text", F.lit("")).alias("text")).persist()
     rows = max(1, sample.count())
     worth = {}
     for rule in rules:
         began = time.perf_counter()
-        failed = sample.agg(F.count_if(F.expr(rule.fails))).first()[0]
+        failed = sample.agg(F.count_if(passes([rule], F.col("text")) == F.lit(False))).first()[0]
         worth[rule] = (failed + 0.5) / rows / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(rules, key=worth.get, reverse=True)
 
 
-def passes(rules: list[Rule]) -> Column:
+def cascade(rules: list[Rule], measures: Mapping[str, Column]) -> Column:
     """True for texts that fail no rule; a rule is evaluated only when all before it passed."""
     verdict = F
     for rule in rules:
-        verdict = verdict.when(F.coalesce(F.expr(rule.fails), F.lit(False)), False)
+        verdict = verdict.when(rule.fails(measures), False)
     return verdict.otherwise(True) if rules else F.lit(True)
 
 
+def passes(rules: list[Rule], text: Column) -> Column:
+    """The cascade on a text column that is not null, measuring only what the rules reached need."""
+    return _bound(_words(text), lambda words: cascade(rules, text_measures(text, words)))
+
+
+def passing(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
+    """The rows of ``docs`` that fail no rule, with all their columns; a null text counts as empty."""
+    return docs.where(passes(cheapest_first(docs, rules), F.coalesce("text", F.lit(""))))
+
+
 def quality_verdicts(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, more: tuple[Rule, ...] = MORE_RULES) -> DataFrame:
     """Measure every text and judge it.
 
@@ -144,9 +148,20 @@ def quality_verdicts(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, more:
     any other; other columns are ignored.
     """
     order = cheapest_first(docs, more)
-    return (measured(docs).withColumn("base_failed", ~passes(list(base)))
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(passes(order)))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+    def judge(text: Column) -> Column:
+        def of(words: Column) -> Column:
+            return _bound(F.struct(*(c.alias(name) for name, c in text_measures(text, words).items())), verdicts)
+
+        def verdicts(m: Column) -> Column:
+            base_failed = ~cascade(list(base), m)
+            return F.struct(*(m[c].alias(c) for c in counts), base_failed.alias("base_failed"),
+                            F.when(base_failed, False).otherwise(cascade(order, m)).alias("kept"))
+        return _bound(_words(text), of)
+
+    judged = docs.select("doc_id", judge(F.coalesce("text", F.lit(""))).alias("judged"))
+    return judged.select("doc_id", *(F.col("judged")[c].alias(c) for c in [*counts, "base_failed", "kept"]))
 
 
 def quality_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
