@@ -45,19 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that an earlier document, or the same one, has had.
-
-    ``n_chars`` follows the text.  A document that was a repeat as a whole stays
-    with an empty text.  Rows that share an id get their other columns from one
-    of them.
-    """
-    left = repeats.remove_repeats(docs, min_bytes=100, keep_characters=True).select(
-        F.coalesce("doc_id", F.lit(repeats.NO_ID)).alias("at"), F.col("kept").cast("string").alias("left_text"))
-    rest = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(repeats.NO_ID)).alias("of"), F.struct(
-        *(c for c in docs.columns if c != "text")).alias("rest")).groupBy("of").agg(F.first("rest").alias("rest")))
-    new = {"text": F.col("left_text"), "n_chars": F.char_length("left_text").cast("long")}
-    return left.join(rest, F.col("at") == F.col("of")).select(
-        *(new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
+    """Cut passages of 100 bytes or more that an earlier document, or the same one, has had."""
+    return repeats.with_repeats_cut(docs, min_bytes=100)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

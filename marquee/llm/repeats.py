@@ -251,26 +251,16 @@ def without_spans(text: bytes, spans: np.ndarray, keep_characters: bool) -> byte
     return b"".join([*kept, text[at:]])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool = False) -> DataFrame:
-    """Remove every byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
-
-    Returns one row for each row of ``docs``: ``doc_id``, ``n_bytes`` (before),
-    ``n_spans`` (runs of bytes found) and ``kept`` (the bytes left, joined).
-    With ``keep_characters`` a run's cut-off characters stay, so ``kept`` is
-    valid UTF-8.  Strings are judged on the texts as given, not on what is left.
-
-    A null text counts as empty.  A null ``doc_id`` comes before all others.
-    Rows with equal id and text are one document and get the same result; texts
-    that share only the id count in the order of a hash.  Other columns are
-    ignored.
-    """
+def _cut(docs: DataFrame, min_bytes: int, keep_characters: bool) -> DataFrame:
+    """``doc`` (the id, or NO_ID for null), ``n_bytes``, ``n_spans`` and ``kept``, dealt by ``doc``."""
     if not GRAM_BYTES + 32 <= min_bytes <= 125:
         raise ValueError("min_bytes must lie between 68 and 125")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("print", F.xxhash64("text"))
     same = staged(texts.select("doc", "print", F.sha2("text", 256).alias("sha")), "text-sums")
-    firsts = (same.groupBy("sha").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").withColumnRenamed("sha", "of"))
+    # Written apart, so that the join deals its rows anew and can split a text with very many copies.
+    firsts = staged(same.groupBy("sha").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").withColumnRenamed("sha", "of"), "copied-texts")
     copies = staged(same.join(firsts, F.col("sha") == F.col("of")).where("first < doc")
                     .groupBy(F.col("doc").alias("copied")).agg(F.collect_set("print").alias("prints")), "copies")
     # One shuffle of the texts serves all three places that read them.
@@ -297,12 +287,43 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
     return (marked.join(spans, F.col("doc") == F.col("cut"), "left")
             .withColumn("own", F.when(~F.col("is_copy") & (F.size(own) > 0), own))
             .withColumn("left", cut(F.when(F.col("own").isNotNull(), F.col("text")), F.col("own")))
-            .select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"),
-                    F.octet_length("text").cast("long").alias("n_bytes"),
+            .select("doc", F.octet_length("text").cast("long").alias("n_bytes"),
                     F.when(whole, 1).otherwise(F.coalesce("left.n_spans", F.lit(0))).cast("long").alias("n_spans"),
                     F.when(whole, F.lit(b"")).otherwise(F.coalesce("left.kept", "text")).alias("kept")))
 
 
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool = False) -> DataFrame:
+    """Remove every byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
+
+    Returns one row for each row of ``docs``: ``doc_id``, ``n_bytes`` (before),
+    ``n_spans`` (runs of bytes found) and ``kept`` (the bytes left, joined).
+    With ``keep_characters`` a run's cut-off characters stay, so ``kept`` is
+    valid UTF-8.  Strings are judged on the texts as given, not on what is left.
+
+    A null text counts as empty.  A null ``doc_id`` comes before all others.
+    Rows with equal id and text are one document and get the same result; texts
+    that share only the id count in the order of a hash.  Other columns are
+    ignored.
+    """
+    return _cut(docs, min_bytes, keep_characters).select(
+        F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_bytes", "n_spans", "kept")
+
+
+def with_repeats_cut(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut from ``text``, characters left whole.
+
+    ``n_chars``, where there is such a column, follows the text.  A document
+    that was a repeat as a whole stays, with an empty text.  Rows that share an
+    id get their other columns from one of them.
+    """
+    rest = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("of"), F.struct(
+        *(c for c in docs.columns if c != "text")).alias("rest")).groupBy("of").agg(F.first("rest").alias("rest"))
+    text = F.col("kept").cast("string")
+    new = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return _cut(docs, min_bytes, keep_characters=True).join(rest, F.col("doc") == F.col("of")).select(
+        *(new.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
+
+
 def remove_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
     """What repeats of 100 bytes and more take from each document."""
     return remove_repeats(load_table(spark, folder, "documents"), min_bytes=100).select(
