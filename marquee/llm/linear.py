@@ -52,11 +52,12 @@ def fit(features: list[np.ndarray], positive: np.ndarray, bits: int = FEATURE_BI
     ratios = log_count_ratios(features, positive, 1 << bits)
     weights, bias = np.zeros(1 << bits), 0.0
     sign, most = np.where(positive >= 0.5, 1.0, -1.0), penalty * np.abs(2 * positive - 1)
-    values = [ratios[f] / max(1e-12, float(np.linalg.norm(ratios[f]))) for f in features]
+    norms = [max(1e-12, float(np.linalg.norm(ratios[f]))) for f in features]
     multipliers, order = np.zeros(len(features)), np.random.default_rng(seed)
     for _ in range(sweeps):
         for i in order.permutation(len(features)):
-            f, x = features[i], values[i]
+            f = features[i]
+            x = ratios[f] / norms[i]
             slope = sign[i] * (weights[f] @ x + bias) - 1
             new = min(max(multipliers[i] - slope / (x @ x + 1), 0.0), most[i])
             step = (new - multipliers[i]) * sign[i]
@@ -84,6 +85,20 @@ def feature_column(text: Column, bits: int = FEATURE_BITS) -> Column:
     return of_batch(text)
 
 
+def training_features(rows: DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels of :func:`labelled_texts`, in the order of ids, brought to the caller.
+
+    The features stay in one flat array; 12,000 texts of 3 KB take about 50 MB.
+    """
+    table = rows.select("doc_id", "label", feature_column(F.col("text")).alias("f")).toArrow().combine_chunks()
+    if not len(table):
+        return [], np.zeros(0)
+    column = table.column("f").chunk(0)
+    values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
+    order = np.argsort(table.column("doc_id").to_numpy(), kind="stable")
+    return [values[offsets[i]:offsets[i + 1]] for i in order], table.column("label").to_numpy()[order]
+
+
 def score_column(text: Column, model: LinearModel, docs: DataFrame, bits: int = FEATURE_BITS) -> Column:
     """The model's score of a text column; the model reaches each executor once."""
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marquee.llm.linear import LinearModel, feature_column, fit, labelled_texts, scores
+from marquee.llm.linear import LinearModel, fit, labelled_texts, scores, training_features
 from marquee.tables import load_table
 
 #: Labelled texts the model is fitted on; more are left unused, which bounds time and memory of the fit.
@@ -17,8 +16,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINI
 
     Null texts count as empty; labels that are null or name no document are left out.
     """
-    rows = labelled_texts(docs, labels, "quality", max_rows).select("label", feature_column(F.col("text")).alias("f")).toPandas()
-    return fit([np.asarray(f, np.int32) for f in rows["f"]], rows["label"].to_numpy())
+    return fit(*training_features(labelled_texts(docs, labels, "quality", max_rows)))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm.features import WordFeatures
-from marquee.llm.linear import FEATURE_BITS, LinearModel, feature_column, fit, labelled_texts, log_count_ratios, scores
+from marquee.llm.linear import FEATURE_BITS, LinearModel, fit, labelled_texts, log_count_ratios, scores, training_features
 from marquee.tables import load_table
 
 TRAINING_ROWS = 12_000
@@ -104,10 +104,8 @@ def cast_votes(features: list[np.ndarray], lexicons: list[tuple[np.ndarray, int]
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> LinearModel:
     """Fit voters, label model and classifier on the texts ``labels`` (``doc_id``, ``toxic``) names, at most ``max_rows``."""
-    rows = labelled_texts(docs, labels, "toxic", max_rows).select("doc_id", "label", feature_column(F.col("text")).alias("f")).toPandas()
-    rows = rows.sort_values("doc_id")
-    features = [np.asarray(f, np.int32) for f in rows["f"]]
-    votes = cast_votes(features, voters(features, rows["label"].to_numpy()))
+    features, known = training_features(labelled_texts(docs, labels, "toxic", max_rows))
+    votes = cast_votes(features, voters(features, known))
     return fit(features, fit_label_model(votes).posterior(votes > 0) if len(features) else np.zeros(0))
 
 
