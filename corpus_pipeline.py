@@ -35,13 +35,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Of several rows with one id, one stays.  Rows without an id stay: nothing
     tells which of them to keep.
     """
-    groups = staged(simhash.simhash_groups(docs, shingle_words=3, max_distance=2).select("doc_id", "component_id"), "groups")
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    several = groups.where("doc_id is not null and doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    firsts = docs.join(others, "doc_id", "left_anti")
-    kept = firsts.join(several, "doc_id", "left_anti").unionByName(
-        firsts.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return kept.select(docs.columns)
+    groups = simhash.simhash_groups(docs, shingle_words=3, max_distance=2)
+    # The list of dropped ids grows with the corpus, so it is joined by a shuffle at every size.
+    others = groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge")
+    firsts = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return firsts.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
