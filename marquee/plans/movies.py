@@ -356,6 +356,6 @@ def old_movies_rating_stats_job(spark: SparkSession, folder: str,
 
 
 def approx_movie_neighbours_job(spark: SparkSession, folder: str, min_score: float = 0.97,
-                                min_pairs: int = 50, k: int = 10, sample_per_viewer: int = 100) -> DataFrame:
-    """Approximate top-``k`` similar movies of every movie, with exact scores, for very large rating sets."""
-    return similarity.approx_movie_neighbours(_ratings(spark, folder), min_score, min_pairs, k, sample_per_viewer)
+                                min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """Top-``k`` similar movies of every movie, for very large rating sets."""
+    return similarity.approx_movie_neighbours(_ratings(spark, folder), min_score, min_pairs, k)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_snapshot_id() -> str:
@@ -29,12 +29,18 @@ def publish_snapshot(df: DataFrame, dest: str, fmt: str = "parquet") -> DataFram
 
 def latest_snapshot_path(spark: SparkSession, dest: str) -> str | None:
     """Path of the newest snapshot under ``dest``, or None when there is none."""
-    try:
-        listing = spark.read.parquet(dest).select("snapshot").distinct()
-    except Exception:  # no snapshot written yet
-        return None
-    newest = listing.agg(F.max("snapshot")).first()[0]
-    return None if newest is None else f"{dest.rstrip('/')}/snapshot={newest}"
+    return max(committed_folders(spark, f"{dest.rstrip('/')}/snapshot=*"), default=None)
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write ended well, sorted by path.
+
+    Spark leaves a ``_SUCCESS`` file when a write has committed, also an empty
+    one; a folder without it is unfinished.  Errors of the storage are raised.
+    """
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or ())
 
 
 def read_latest_snapshot(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:

@@ -67,17 +67,20 @@ def test_similar_for_one_movie_equals_full_computation(spark, ratings_small):
     assert sorted(rows(full)) == sorted(rows(one.select("movie_id", "score", "n_pairs")))
 
 
-def test_approx_neighbours_scores_are_exact_and_recall_is_full_with_a_large_sample(spark, ratings_small):
-    exact = similarity.similar_movies_all(similarity.movie_similarities(ratings_small), 0.9, 5, 5)
-    approx = similarity.approx_movie_neighbours(ratings_small, 0.9, 5, 5, sample_per_viewer=100_000)
-    assert sorted(rows(exact)) == sorted(rows(approx))
-    sampled = similarity.approx_movie_neighbours(ratings_small, 0.9, 5, 5, sample_per_viewer=8)
-    pairs = similarity.movie_similarities(ratings_small).select(
-        F.col("movie1").alias("movie_id"), F.col("movie2").alias("similar_id"), "score", "n_pairs")
-    pairs = pairs.unionByName(pairs.select(F.col("similar_id").alias("movie_id"), F.col("movie_id").alias("similar_id"),
-                                           "score", "n_pairs"))
-    # Every sampled answer carries the exact score and count of its pair.
-    assert sampled.join(pairs, ["movie_id", "similar_id", "score", "n_pairs"], "left_anti").count() == 0
+def test_neighbours_without_all_pairs_equal_the_full_computation(spark, ratings_small):
+    for min_pairs in (0, 5, 20, 60):
+        exact = similarity.similar_movies_all(similarity.movie_similarities(ratings_small), 0.9, min_pairs, 5)
+        assert sorted(rows(similarity.approx_movie_neighbours(ratings_small, 0.9, min_pairs, 5))) == sorted(rows(exact))
+
+
+def test_heavy_viewers_lose_no_neighbours(spark):
+    # Made-up ratings: 60 viewers who each rated the same 200 movies, and 100 movies with one rating.
+    common = spark.range(60).selectExpr("id user_id").crossJoin(spark.range(200).selectExpr("id movie_id")).selectExpr(
+        "user_id", "movie_id", "int(1 + user_id % 5) rating")
+    rare = spark.range(100).selectExpr("0 user_id", "1000 + id movie_id", "3 rating")
+    ratings = common.unionByName(rare)
+    assert similarity.rankable_ratings(ratings, 50).select("movie_id").distinct().count() == 200
+    assert similarity.approx_movie_neighbours(ratings).count() == 200 * 10
 
 
 @pytest.fixture(scope="module")

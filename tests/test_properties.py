@@ -33,7 +33,7 @@ def test_similarities_do_not_depend_on_partitioning(spark, rows, parts, block):
     base = sorted(tuple(r) for r in similarity.movie_similarities(df.coalesce(1)).collect())
     other = sorted(tuple(r) for r in similarity.movie_similarities(df.repartition(parts), block_rows=block).collect())
     assert base == other
-    assert all(0.0 <= r[2] <= 1.0 + 1e-12 for r in base)
+    assert all(0.0 <= r[2] <= 1.0 for r in base)
     pairs = similarity.co_rated_pairs(df.repartition(parts), block_rows=block).count()
     assert pairs == sum(r[3] for r in base)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from marquee.plans import files
 from marquee.sources import delimited, names, stores, text
 
@@ -75,3 +77,18 @@ def test_snapshots_replace_without_deleting(spark, tmp_path):
     stores.publish_snapshot(spark.createDataFrame([(2,)], "x int"), dest)
     assert [r[0] for r in stores.read_latest_snapshot(spark, dest).collect()] == [2]
     assert len(list((tmp_path / "copy").glob("snapshot=*"))) == 2
+
+
+def test_newest_finished_snapshot_counts(spark, tmp_path):
+    dest = str(tmp_path / "export")
+    assert stores.latest_snapshot_path(spark, dest) is None
+    with pytest.raises(FileNotFoundError):
+        stores.read_latest_snapshot(spark, dest)
+    rows = spark.createDataFrame([(1,)], "x int")
+    stores.publish_snapshot(rows, dest)
+    stores.publish_snapshot(rows.limit(0), dest)
+    assert stores.read_latest_snapshot(spark, dest).count() == 0
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{dest}/snapshot=9unfinished")
+    assert stores.read_latest_snapshot(spark, dest).count() == 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        stores.latest_snapshot_path(spark, "nosuchstore://bucket/export")

@@ -87,6 +87,29 @@ def test_replayed_batch_counts_once(spark):
     assert [tuple(r) for r in latest_per_key(rows, ["sec", "url"]).collect()] == [(1, "/a", 5)]
 
 
+def test_unfinished_attempt_is_not_read(spark):
+    dest = tempfile.mkdtemp(prefix="marquee-b-") + "/b"
+    schema = "sec BIGINT, url STRING, n BIGINT"
+    assert read_batches(spark, dest, schema).count() == 0
+    full = spark.createDataFrame([(1, "/a", 2), (2, "/b", 1)], schema)
+    write_batch(full, dest, 0)
+    for attempt in ("0", "z"):  # what a crash in the middle of a commit leaves: some rows, no marker
+        full.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{dest}/batch_id=0/attempt={attempt}")
+    assert read_batches(spark, dest, schema).count() == 2
+
+
+def test_one_wrong_clock_loses_no_lines(spark):
+    root, updates, checkpoint = (tempfile.mkdtemp(prefix="marquee-c-") + "/x" for _ in range(3))
+    line = '1.2.3.4 - - [{}:00:00 +0000] "GET {} HTTP/1.1" 200 5 "-" "made up for this test"'
+    waves = [[("/a", "10/Jan/2025:10"), ("/future", "10/Jan/2026:10")], [("/b", "10/Jan/2025:11")], [("/c", "10/Jan/2025:09")]]
+    for hour, wave in enumerate(waves, 10):
+        _drop(spark, [(dt.datetime(2025, 1, 10, hour, 0, 1), line.format(t, url)) for url, t in wave], f"{root}/w{hour}")
+        _run(streams.start_log_time_buckets(spark, f"{root}/*", updates, checkpoint, max_files_per_trigger=1))
+    counts = streams.log_time_counts_from_updates(spark, updates).groupBy("url").agg(F.max("n"), F.count("*")).collect()
+    assert sorted(tuple(r) for r in counts) == [(url, 1, 300) for url in ("/a", "/b", "/c", "/future")]
+
+
 def test_log_directory_ingest_reads_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="marquee-spool-")
     dest, ckpt = (tempfile.mkdtemp(prefix="marquee-s-") + "/x" for _ in range(2))
