@@ -16,8 +16,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: A word with one blank before it, white space up to the last one before a word, or that last one.
-WORDS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+#: A word with one blank before it (letters before a comma or full stop come alone), white space up to the last one
+#: before a word, or that last one.
+WORDS = re.compile(rf" ?[^\W\d_]++(?=[.,])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 #: Distinct words kept at a time; beyond it the memory starts anew.
 KEPT_WORDS = 1_500_000
 

@@ -21,7 +21,7 @@ from marquee.llm.tokens import TextEncoder, tokenizer_path
 from tests.llm.rows import documents, odd_documents, prose
 
 PARTS = ["a", "B", "é", "é", " ", "  ", "\n", "\t", "\xa0", "　", "23", "'s", "!", "***", "\x1c", "\x85", "ΑΣ", "日本",
-         "<|endoftext|>", "​", "\U0001f600", "\x00", "the", "\r\n", " \n ", "_", "aaa", "▁", "<0x41>", "ing"]
+         "<|endoftext|>", "​", "\U0001f600", "\x00", "the", "\r\n", " \n ", "_", "aaa", "▁", ",", ".", "a.", "²", "ñ,", "<0x41>", "ing"]
 BYTE, WORD, PIECE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 
