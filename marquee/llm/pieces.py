@@ -30,8 +30,9 @@ from marquee.llm.tokens import tokenizer_path
 from marquee.tables import load_table
 
 BLANK = "▁"  # stands for a blank inside pieces
-KEPT_WORDS = 1_000_000
-KEPT_PAIRS = 2_000_000
+#: Words and pairs of pieces remembered at a time; about 250 MB in each Python worker.
+KEPT_WORDS = 600_000
+KEPT_PAIRS = 500_000
 
 
 class PieceModel(dict):
