@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators import catalog, ratings as R, recommend, similarity, viewers, wide
+from marquee.operators import audience, catalog, ratings as R, recommend, similarity, viewers, wide
 from marquee.sources import stores
 from marquee.session import scratch_path
 from marquee.tables import load_table
@@ -179,12 +179,24 @@ ORDER BY c.score DESC, c.n_pairs DESC, c.movie_id
 """
 
 
+def _report_title(spark: SparkSession, folder: str, movie: int) -> None:
+    title = R.movie_title_lookup(_movies(spark, folder), movie).limit(1).collect()
+    print(f"movies similar to {movie}: {title[0][0] if title else '(not in the catalog)'}")
+
+
+def similar_movies_from_saved(spark: SparkSession, folder: str, saved: str, movie: int, min_score: float = 0.97,
+                              min_pairs: int = 50, k: int = 10) -> DataFrame:
+    """Best matches for one movie from the newest similarity table saved under ``saved``; reads no ratings."""
+    _report_title(spark, folder, movie)
+    return similarity.similar_movies_from_saved(stores.read_latest_snapshot(spark, saved), _movies(spark, folder),
+                                                movie, min_score, min_pairs, k)
+
+
 def similar_movies_job(spark: SparkSession, folder: str, movie: int = DEFAULT_MOVIE,
                        min_score: float = 0.97, min_pairs: int = 50, k: int = 10, report: bool = True) -> DataFrame:
     """Best matches for one movie; first reports the movie's own title."""
     if report:
-        title = R.movie_title_lookup(_movies(spark, folder), movie).limit(1).collect()
-        print(f"movies similar to {movie}: {title[0][0] if title else '(not in the catalog)'}")
+        _report_title(spark, folder, movie)
     return similarity.similar_movies(_ratings(spark, folder), _movies(spark, folder), movie,
                                      min_score, min_pairs, k)
 
@@ -208,11 +220,15 @@ def similar_movies_all_job(spark: SparkSession, folder: str, min_score: float =
     return similarity.similar_movies_all(sims, min_score, min_pairs, k)
 
 
+def _save_model(rm: recommend.RatingModel, path: str) -> None:
+    print(f"rating model saved under {recommend.save_rating_model(rm, path)}")
+
+
 def rating_model_fit_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit the rating model, save it for the recommendation jobs, and return its fitted predictions."""
     ratings = _ratings(spark, folder)
     rm = recommend.fit_rating_model(ratings)
-    recommend.save_rating_model(rm, model_path or scratch_path(spark, "rating-model"))
+    _save_model(rm, model_path or scratch_path(spark, "rating-model"))
     return recommend.fitted_predictions(rm, ratings)
 
 
@@ -240,6 +256,25 @@ def recommend_for_all_viewers_job(spark: SparkSession, folder: str, more_than: i
     return recommend.recommend_for_all_viewers(_model(spark, ratings, model_path), ratings, more_than, k)
 
 
+def recommend_from_saved_model(spark: SparkSession, folder: str, model_path: str, more_than: int = 100,
+                               k: int = 20) -> DataFrame:
+    """Top picks for the viewers whose profiles changed, by a model that an earlier run saved."""
+    return recommend.recommend_for_batch(
+        recommend.load_rating_model(spark, model_path), load_table(spark, folder, "viewer_updates"),
+        _ratings(spark, folder), _movies(spark, folder), more_than, k)
+
+
+def rating_model_selection_job(spark: SparkSession, folder: str, cutoff: int = 1_672_531_200,
+                               model_path: str | None = None) -> DataFrame:
+    """Compare model settings on ratings from 2023 on, then fit the best to all ratings and save that model."""
+    ratings = _ratings(spark, folder)
+    compared = recommend.compare_settings(ratings, cutoff)
+    best = compared.where("best").first()
+    rm = recommend.fit_rating_model(ratings, rank=best["factors"], reg_param=best["reg_param"])
+    _save_model(rm, model_path or scratch_path(spark, "rating-model"))
+    return compared
+
+
 _MERGED_VIEWERS = """
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC, age DESC NULLS LAST,
@@ -312,6 +347,25 @@ def replace_wide_ratings_table_job(spark: SparkSession, folder: str,
     return stored
 
 
+GENRE_TASTE_BY_AUDIENCE_SQL = _MERGED_VIEWERS.rstrip() + "," + _CELL_WINNERS.replace("WITH", "", 1).rstrip() + """,
+rated AS (
+  SELECT upper(trim(v.gender)) AS gender, CAST(floor(v.age / 10) * 10 AS INTEGER) AS age_from, c.rating,
+         unnest(list_distinct(m.genres)) AS genre
+  FROM cells c JOIN movies m ON m.movie_id = c.movie_id LEFT JOIN merged v ON v.user_id = c.user_id WHERE c.rn = 1),
+grouped AS (
+  SELECT gender, age_from, genre, count(*) AS n, avg(rating) AS avg_rating
+  FROM rated WHERE genre IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY gender, age_from ORDER BY avg_rating DESC, n DESC, genre) AS INTEGER)
+FROM grouped
+"""
+
+
+def genre_taste_by_audience_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which genres viewers of each gender and decade of age rate best."""
+    merged = viewers.upsert(load_table(spark, folder, "viewers"), load_table(spark, folder, "viewer_updates"))
+    return audience.genre_taste(merged, _ratings(spark, folder), _movies(spark, folder))
+
+
 FETCH_WIDE_ROW_SQL = _CELL_WINNERS + f"""
 SELECT movie_id AS qualifier, rating AS value FROM cells WHERE rn = 1 AND user_id = {DEFAULT_USER}
 """

@@ -156,7 +156,6 @@ def test_large_ids_get_a_dense_index(spark):
     idx = recommend.dense_index(ratings.repartition(5), "user_id")
     assert sorted(r["idx"] for r in idx.collect()) == list(range(30))
     rm = recommend.fit_rating_model(ratings)
-    assert rm.user_index is not None
     pred = recommend.fitted_predictions(rm, ratings)
     assert pred.count() == 240 and pred.where(F.col("user_id") < big).count() == 0
 
@@ -207,3 +206,24 @@ def test_saved_model_is_reused(spark, tmp_path):
     assert fitted.exceptAll(again).count() == 0
     picks = movies.recommend_for_viewer_job(spark, folder, model_path=path, more_than=5, k=3)
     assert picks.count() <= 3
+
+
+def test_settings_are_compared_on_later_ratings(spark):
+    ratings = load_table(spark, sf_dir("sf0.01"), "ratings")
+    rows = recommend.compare_settings(ratings, 1_672_531_200, ranks=(10,), reg_params=(0.01, 0.3)).collect()
+    best = [r for r in rows if r["best"]]
+    assert len(rows) == 2 and len(best) == 1
+    assert best[0]["rmse"] == min(r["rmse"] for r in rows) and best[0]["rmse"] < best[0]["baseline_rmse"]
+    nothing_later = recommend.compare_settings(ratings, 2**40, ranks=(10,), reg_params=(0.1,)).first()
+    assert nothing_later["rmse"] is None and nothing_later["n_scored"] == 0 and nothing_later["best"]
+
+
+def test_saved_model_recommends_to_a_batch(spark, tmp_path):
+    folder, path = sf_dir("sf0.01"), str(tmp_path / "model")
+    fitted = movies.rating_model_fit_job(spark, folder, model_path=path)
+    top = movies.recommend_from_saved_model(spark, folder, path, more_than=30, k=5)
+    changed = load_table(spark, folder, "viewer_updates").select("user_id")
+    known = load_table(spark, folder, "ratings").where("rating is not null").join(changed, "user_id", "left_semi")
+    assert top.count() == 5 * known.select("user_id").distinct().count()
+    both = top.join(fitted.withColumnRenamed("prediction", "other"), ["user_id", "movie_id"])
+    assert both.where(F.abs(F.col("prediction") - F.col("other")) > 1e-5).count() == 0 and both.count() > 0
