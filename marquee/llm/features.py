@@ -15,6 +15,19 @@ SHARED = 0x9E3779B1
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+class CharacterKinds(dict):
+    """For ``str.translate``: capitals become ``A``, other letters ``a``, digits ``0``; marks stay."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
+        return kind
+
+
+KINDS = CharacterKinds()
+RUN = re.compile(r"(.)\1+")
+
+
 class WordFeatures(dict):
     """Feature numbers of the words of a text: character n-grams and the word's shape.
 
@@ -33,8 +46,7 @@ class WordFeatures(dict):
         return zlib.crc32(name.encode("utf-8", "surrogatepass")) & self.mask
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        shape = re.sub(r"(.)\1+", r"\1", "".join(
-            "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:200]))
+        shape = RUN.sub(r"\1", word[:200].translate(KINDS))
         names = {"shape " + shape}
         for letters in LETTERS.findall(word.lower()):
             names.add("word " + letters)
