@@ -15,6 +15,7 @@ is best depends on the model file:
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -62,13 +63,24 @@ class PieceModel(dict):
         self.normal, self.fixed = normal, fixed
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(fixed, key=len, reverse=True))) + ")") if fixed else None
         whole = any(BLANK in p.lstrip(BLANK) for p in [*normal, *fixed])
-        self.words = re.compile(".+" if whole else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
+        self.words = re.compile(".+" if whole else self._word_pattern(), re.DOTALL)
         self.automaton = ahocorasick.Automaton()
         for p, (i, score) in normal.items():
             self.automaton.add_word(p, (len(p), i, score, p))
         self.automaton.make_automaton()
+        self.characters = {p for p in normal if len(p) == 1}
+        #: Whether merging leaves two pieces as they are; with "" in front, whether it builds the second at all.
         self.pairs: dict[tuple[str, str], bool] = {}
 
+    def _word_pattern(self) -> str:
+        """Cuts a text at blanks, around line ends and before the mark that closes a word, where no piece crosses."""
+        several = [p for p in [*self.normal, *self.fixed] if len(p) > 1]
+        ends = "\n" if self.byte_ids and not any("\n" in p for p in several) else ""
+        joined = {b for p in several for a, b in zip(p, p[1:]) if a.isalpha()}
+        marks = "".join(c for c in ".,;:!?" if c not in joined) if self.merging else ""
+        word = rf"{BLANK}*[^{BLANK}{ends}]+|{BLANK}+"
+        return (rf"{BLANK}*[^\W\d_]++(?=[{marks}])|" if marks else "") + word + (f"|{ends}" if ends else "")
+
     def merged(self, text: str) -> list[str]:
         """The pieces that merging neighbours leaves, best score first, then leftmost."""
         parts = list(text)
@@ -82,16 +94,32 @@ class PieceModel(dict):
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) > KEPT_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == [left, right]
+    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+        if len(self.pairs) > KEPT_PAIRS:
+            self.pairs.clear()
+        known = self.pairs[pair] = self.merged("".join(pair)) == [p for p in pair if p]
         return known
 
+    def merged_pieces(self, text: str) -> list[tuple[int, str]]:
+        """:meth:`best_pieces` for a merging model and a text whose characters are all pieces."""
+        last, ids, known = [""] + [None] * len(text), [0] * (len(text) + 1), self.pairs.get
+        for end, (length, i, _, piece) in self.automaton.iter(text):
+            end += 1
+            if last[end] is None and (before := last[end - length]) is not None:
+                pair = before, piece
+                apart = known(pair)
+                if self._stay_apart(pair) if apart is None else apart:
+                    last[end], ids[end] = piece, i
+        out, at = [], len(text)
+        while at:
+            out.append((ids[at], last[at]))
+            at -= len(last[at])
+        return out[::-1]
+
     def best_pieces(self, text: str) -> list[tuple[int, str]]:
         """``(id, text)`` of the best pieces, by one pass over ``text``; -1 stands for a character without a piece."""
+        if self.merging and self.characters.issuperset(text):
+            return self.merged_pieces(text)
         n = len(text)
         score, came = [0.0] + [None] * n, [None] * (n + 1)
         ends: list[list] = [[] for _ in range(n)]
@@ -105,8 +133,9 @@ class PieceModel(dict):
                 if score[start] is None:
                     continue
                 if self.merging:
-                    before = came[start]
-                    if self._stay_apart(before[2], piece) if before else length == 1 or self.merged(piece) == [piece]:
+                    pair = came[start][2] if came[start] else "", piece
+                    apart = self.pairs.get(pair)
+                    if self._stay_apart(pair) if apart is None else apart:
                         score[end + 1], came[end + 1] = 0.0, (start, i, piece)
                         break
                 elif score[end + 1] is None or score[start] + gain > score[end + 1]:
@@ -132,7 +161,7 @@ class PieceModel(dict):
                 elif not was_unknown:
                     ids.append(self.unknown)
                 was_unknown = i < 0
-        packed = np.array(ids, "<u4").tobytes()
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 100:
             self[word] = packed
         return packed

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import cache
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,11 +27,15 @@ KEPT_WORDS = 1_500_000
 class WordMemory(dict):
     """Ids of words as little-endian bytes, encoded when first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self.tokenizer, self.dtype = tokenizer, dtype
+    def __init__(self, tokenizer: Tokenizer, code: str):
+        self.tokenizer, self.code = tokenizer, code
+
+    def encoded(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}{self.code}", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        ids = self.encoded(word)
         if len(word) < 100:
             self[word] = ids
         return ids
@@ -43,7 +48,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.width = 2 if size <= 1 << 16 else 4
-        self.memory = WordMemory(self.tokenizer, f"<u{self.width}")
+        self.memory = WordMemory(self.tokenizer, "H" if self.width == 2 else "I")
         self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def ids(self, text: str | None) -> bytes:
@@ -51,7 +56,7 @@ class TextEncoder:
         if len(self.memory) > KEPT_WORDS:
             self.memory.clear()
         if text and any(mark in text for mark in self.marks):  # such a mark ends the white space before it
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.memory.dtype).tobytes()
+            return self.memory.encoded(text)
         return b"".join(map(self.memory.__getitem__, WORDS.findall(text or "")))
 
 
