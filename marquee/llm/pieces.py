@@ -76,10 +76,10 @@ class PieceModel(dict):
         """Cuts a text at blanks, around line ends and before the mark that closes a word, where no piece crosses."""
         several = [p for p in [*self.normal, *self.fixed] if len(p) > 1]
         ends = "\n" if self.byte_ids and not any("\n" in p for p in several) else ""
-        joined = {b for p in several for a, b in zip(p, p[1:]) if a.isalpha()}
-        marks = "".join(c for c in ".,;:!?" if c not in joined) if self.merging else ""
-        word = rf"{BLANK}*[^{BLANK}{ends}]+|{BLANK}+"
-        return (rf"{BLANK}*[^\W\d_]++(?=[{marks}])|" if marks else "") + word + (f"|{ends}" if ends else "")
+        marks = ".,;:!?" if self.merging else ""
+        joined = {a for p in several for a, b in zip(p, p[1:]) if b in marks and a.isalnum()}
+        word = rf"{BLANK}*[^{BLANK}{ends}]+|{BLANK}+" + (f"|{ends}" if ends else "")
+        return rf"{BLANK}*[^\W\d_{''.join(sorted(joined))}]++(?=[{marks}])|{word}" if marks else word
 
     def merged(self, text: str) -> list[str]:
         """The pieces that merging neighbours leaves, best score first, then leftmost."""
