@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,9 +39,23 @@ def log_count_ratios(features: list[np.ndarray], positive: np.ndarray, size: int
     return np.log(for_it / for_it.sum()) - np.log(against / against.sum())
 
 
+def log_share_ratios(features: list[np.ndarray], positive: np.ndarray, size: int, smoothing: float = 1.0) -> np.ndarray:
+    """How much larger the share of positive texts with each feature is than that of other texts.
+
+    Unlike counts, shares keep their meaning where one class has few texts: a
+    feature as common in both gives zero.  ``positive`` may hold probabilities.
+    """
+    for_it, against = np.full(size, smoothing), np.full(size, smoothing)
+    for f, p in zip(features, positive):
+        for_it[f] += p
+        against[f] += 1 - p
+    n = float(np.sum(positive))
+    return np.log(for_it / (n + 2 * smoothing)) - np.log(against / (len(features) - n + 2 * smoothing))
+
+
 def fit(features: list[np.ndarray], positive: np.ndarray, bits: int = FEATURE_BITS, penalty: float = 1.0,
-        sweeps: int = 10, seed: int = 0) -> LinearModel:
-    """Fit a hinge-loss model on indicators scaled by their log-count ratios.
+        sweeps: int = 10, seed: int = 0, compare: Callable[..., np.ndarray] = log_count_ratios) -> LinearModel:
+    """Fit a hinge-loss model on indicators scaled by the ratios that ``compare`` gives.
 
     ``positive`` holds labels or probabilities between 0 and 1; a text counts
     the less, the closer its probability is to one half.  Each step of dual
@@ -49,7 +63,7 @@ def fit(features: list[np.ndarray], positive: np.ndarray, bits: int = FEATURE_BI
     class only, every text gets that class.
     """
     positive = np.asarray(positive, float)
-    ratios = log_count_ratios(features, positive, 1 << bits)
+    ratios = compare(features, positive, 1 << bits)
     weights, bias = np.zeros(1 << bits), 0.0
     sign, most = np.where(positive >= 0.5, 1.0, -1.0), penalty * np.abs(2 * positive - 1)
     norms = [max(1e-12, float(np.linalg.norm(ratios[f]))) for f in features]

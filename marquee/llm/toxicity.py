@@ -1,7 +1,7 @@
 """Toxicity by weak supervision: many crude voters, a model of how far to trust them, and a classifier.
 
 Voters are lexicons and patterns.  Some lexicons are fixed, others are drawn
-from labelled texts, each from its own part of them, so that their errors
+from labelled texts, each without another part of them, so that their errors
 differ.  No single voter is right often enough; the label model works out from
 their agreement how accurate each is and which repeat each other, and gives
 every training text a probability.  The classifier learns from those.
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm.features import WordFeatures
-from marquee.llm.linear import FEATURE_BITS, LinearModel, fit, labelled_texts, log_count_ratios, scores, training_features
+from marquee.llm.linear import FEATURE_BITS, LinearModel, fit, labelled_texts, log_share_ratios, scores, training_features
 from marquee.tables import load_table
 
 TRAINING_ROWS = 12_000
@@ -23,7 +23,7 @@ TRAINING_ROWS = 12_000
 INSULTS = ("idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown dumb "
            "dummkopf abschaum versager idioten widerlich connard imbécile crétin ordure minable "
            "imbécil estúpido basura patético asqueroso").split()
-#: Parts of the labelled texts that lexicons are drawn from, and the evidence that puts a feature into one.
+#: Parts of the labelled texts, one of which each lexicon does without, and the evidence that puts a feature into one.
 PARTS = 3
 STRONG, RARE = 2.5, 3
 
@@ -75,20 +75,26 @@ def fit_label_model(votes: np.ndarray, rounds: int = 30) -> LabelModel:
 
 
 def voters(features: list[np.ndarray], labels: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Lexicons as ``(feature numbers, hits needed for a yes)``."""
+    """Lexicons as ``(feature numbers, hits needed for a yes)``.
+
+    Empty ones are left out: a voter that never says yes would only count
+    against every text.
+    """
     known = WordFeatures(FEATURE_BITS)
     out = [(np.array([known._number("word " + w) for w in INSULTS]), 1)]
     for part in range(PARTS):
-        own = [i for i in range(len(features)) if i % PARTS == part]
+        own = [i for i in range(len(features)) if i % PARTS != part]
         if not own or not labels[own].any():
             continue
         texts, toxic = [features[i] for i in own], labels[own].astype(float)
-        ratios = log_count_ratios(texts, toxic, 1 << FEATURE_BITS, smoothing=0.5)
+        ratios = log_share_ratios(texts, toxic, 1 << FEATURE_BITS, smoothing=0.5)
         seen = np.zeros(1 << FEATURE_BITS, np.int32)
         for f, t in zip(texts, toxic):
             seen[f] += int(t)
         for strength, hits in ((STRONG, 2), (STRONG + 1, 1), (STRONG, 4)):
-            out.append((np.flatnonzero((ratios > strength) & (seen >= RARE)), hits))
+            lexicon = np.flatnonzero((ratios > strength) & (seen >= RARE))
+            if len(lexicon):
+                out.append((lexicon, hits))
     return out
 
 
@@ -106,7 +112,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN
     """Fit voters, label model and classifier on the texts ``labels`` (``doc_id``, ``toxic``) names, at most ``max_rows``."""
     features, known = training_features(labelled_texts(docs, labels, "toxic", max_rows))
     votes = cast_votes(features, voters(features, known))
-    return fit(features, fit_label_model(votes).posterior(votes > 0) if len(features) else np.zeros(0))
+    toxic = fit_label_model(votes).posterior(votes > 0) if len(features) else np.zeros(0)
+    return fit(features, toxic, compare=log_share_ratios)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -67,6 +67,16 @@ def test_held_out_accuracy(spark, score, label, least):
     assert n > 500 and right > least
 
 
+def test_few_labels_find_most_toxic_texts(spark):
+    folder = sf_dir("sf0.01")
+    labels = load_table(spark, folder, "labels")
+    docs = load_table(spark, folder, "documents").join(labels.select("doc_id"), "doc_id")
+    found = toxicity_scores(docs, labels).where("held_out").join(labels, "doc_id")
+    toxic, right, wrong = found.agg(F.sum("toxic"), F.sum(F.col("predicted") * F.col("toxic")),
+                                    F.sum(F.col("predicted") * (1 - F.col("toxic")))).first()
+    assert toxic > 0 and 2 * right > toxic and wrong == 0
+
+
 def test_scores_of_odd_rows_and_without_labels(spark):
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (8, 0, 1), (None, 1, 1), (77, None, None)], "doc_id long, quality int, toxic int")
     for score in (quality_scores, toxicity_scores):
