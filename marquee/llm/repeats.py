@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from marquee.llm.staging import staged
 from marquee.llm.suffixes import PADDING, first_alike
@@ -135,6 +135,8 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Where the repeated strings lie, for ``docs`` with ``doc``, ``print`` and ``text`` (binary), none null.
 
+    No two rows may have both ``doc`` and ``print`` in common.
+
     Returns ``doc``, ``print`` and ``spans``: starts and ends of what goes, as
     pairs of 64-bit numbers, in no order; a document can have several rows.
     """
@@ -266,8 +268,11 @@ def _cut(docs: DataFrame, min_bytes: int, keep_characters: bool) -> DataFrame:
     # One shuffle of the texts serves all three places that read them.
     dealt = texts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc")
     marked = dealt.join(copies, F.col("doc") == F.col("copied"), "left").select(
-        "doc", "print", "text", F.coalesce(F.array_contains("prints", F.col("print")), F.lit(False)).alias("is_copy"))
-    spans = (repeated_spans(marked.where("not is_copy"), min_bytes).groupBy(F.col("doc").alias("cut"))
+        "doc", "print", "text", F.coalesce(F.array_contains("prints", F.col("print")), F.lit(False)).alias("is_copy"), F.lit(1).alias("nth"))
+    if not same.groupBy("doc", "print").count().where("count > 1").isEmpty():  # only then are texts sorted to number equal rows
+        marked = (marked.withColumn("nth", F.row_number().over(Window.partitionBy("doc", "print").orderBy("is_copy")))
+                  .withColumn("is_copy", F.col("is_copy") | (F.col("doc") == NO_ID) & (F.col("nth") > 1)))
+    spans = (repeated_spans(marked.where("not is_copy and nth = 1"), min_bytes).groupBy(F.col("doc").alias("cut"))
              .agg(F.collect_list(F.struct("print", "spans")).alias("found")))
 
     @F.pandas_udf("kept binary, n_spans long")
@@ -302,8 +307,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, keep_characters: bool
 
     A null text counts as empty.  A null ``doc_id`` comes before all others.
     Rows with equal id and text are one document and get the same result; texts
-    that share only the id count in the order of a hash.  Other columns are
-    ignored.
+    that share only the id count in the order of a hash.  Rows without an id are
+    documents of their own: of several with equal texts, one stays.  Other
+    columns are ignored.
     """
     return _cut(docs, min_bytes, keep_characters).select(
         F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "n_bytes", "n_spans", "kept")
