@@ -9,12 +9,16 @@ are.  Every string of ``min_bytes`` bytes names one short gram inside itself,
 the one with the smallest hash, and equal strings name equal grams.  Only around
 grams that occur twice can a string repeat.  The passages around those are dealt
 into buckets by gram, so strings that are equal meet in one bucket, and there
-:mod:`marquee.llm.suffixes` sorts the suffixes that begin with them.
+:mod:`marquee.llm.suffixes` sorts the suffixes that begin with them.  A gram that
+very many documents share, as that of a license line, would fill its bucket with
+passages that differ only at their edges.  Around such grams each string is dealt
+on its own, by its digest, and compared by that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ from marquee.llm.suffixes import PADDING, first_alike
 from marquee.tables import load_table
 
 GRAM_BYTES = 36
+#: Places of one gram whose passages are sorted together, at about 5 KB each; around more, strings are dealt one by one.
+MOST_TOGETHER = 10_000
 #: Positions whose hashes are computed at a time; their arrays fit a processor's cache.
 CHUNK = 1 << 15
 PLACE = np.uint64((1 << 24) - 1)
@@ -34,7 +40,7 @@ BYTE_CODES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 NO_ID = -(1 << 63)
 
 ANCHORS = "bucket int, keys binary, docs binary, places binary"
-FLAGS = "doc long, places binary"
+FLAGS = "doc long, places binary, common binary"
 PASSAGES = "bucket int, text binary, sizes binary, docs binary, prints binary, starts binary"
 REMOVALS = "doc long, print long, spans binary"
 
@@ -132,6 +138,24 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (keys >> np.uint64(32)).astype(np.int64) % buckets
 
 
+def _names(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """What tells grams apart: their bucket, and the half of the hash that is compared there."""
+    return _bucket(keys, buckets).astype(np.uint64) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def _runs(at: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last index of each run of neighbouring positions with one owner."""
+    breaks = np.r_[True, (np.diff(at) != 1) | (np.diff(owner) != 0)][:len(at)]
+    return np.flatnonzero(breaks), np.flatnonzero(np.r_[breaks[1:], True][:len(at)])
+
+
+def _removals(doc: np.ndarray, prints: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
+    out, pairs = [], np.stack([left, right], 1).astype("<i8")
+    for one, own_prints, own_pairs in _by(doc, prints, pairs):
+        out += [(one, p, own) for p, own in _by(own_prints, own_pairs)]
+    return pa.Table.from_batches([_batch(out, REMOVALS)])
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Where the repeated strings lie, for ``docs`` with ``doc``, ``print`` and ``text`` (binary), none null.
 
@@ -141,6 +165,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     pairs of 64-bit numbers, in no order; a document can have several rows.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_together = MOST_TOGETHER
 
     def name_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,9 +177,38 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     def find_repeated(anchors: pa.Table) -> pa.Table:
         key, doc, place = (_joined(anchors.column(c), t) for c, t in (("keys", "<u4"), ("docs", "<i8"), ("places", "<u4")))
         order = np.argsort(key, kind="stable")
-        same = np.diff(key[order].astype(np.int64)) == 0
-        repeated = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
-        return pa.Table.from_batches([_batch(list(_by(doc[repeated], place[repeated])), FLAGS)])
+        begins = np.flatnonzero(np.r_[True, np.diff(key[order].astype(np.int64)) != 0][:len(order)])
+        times = np.diff(np.r_[begins, len(order)])
+        times = np.repeat(times, times)
+        repeated, common = order[times > 1], times[times > 1] > most_together
+        name = np.uint64(anchors.column("bucket")[0].as_py() << 32) | key[repeated].astype(np.uint64)
+        return pa.Table.from_batches([_batch([(d, at, np.unique(names[often])) for d, at, names, often in
+                                              _by(doc[repeated], place[repeated], name, common)], FLAGS)])
+
+    def single_strings(raw: bytes, begins: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray,
+                       ids: np.ndarray, prints: np.ndarray) -> list[tuple]:
+        """Rows of PASSAGES for runs around common grams: a digest for each string that is new in this batch."""
+        order = np.lexsort((start, prints[doc], ids[doc]))
+        doc, start, count = doc[order], start[order], count[order]
+        run = np.repeat(np.arange(len(doc)), count)
+        at = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+        seen, new, digests = set(), np.zeros(len(at), bool), []
+        for i, a in enumerate(at.tolist()):
+            digest = blake2b(raw[a:a + min_bytes], digest_size=16).digest()
+            if digest not in seen:
+                seen.add(digest)
+                digests.append(digest)
+                new[i] = True
+        digest = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+        own, place = doc[run], at - begins[doc[run]]
+        rows = [(buckets + b, d, np.full(len(d), min_bytes, "<u4"), i, p, a.astype("<u4")) for b, d, i, p, a in
+                _by(_bucket(digest[:, 0], buckets), digest, ids[own[new]], prints[own[new]], place[new])]
+        old = np.flatnonzero(~new)
+        left, right = _runs(at[old], run[old])
+        first, last = old[left], old[right]
+        return rows + [(b, b"", n.astype("<u4"), i, p, a.astype("<u4")) for b, n, i, p, a in
+                       _by(_bucket(ids[own[first]].astype(np.uint64) * np.uint64(FACTOR), buckets),
+                           at[last] - at[first] + min_bytes, ids[own[first]], prints[own[first]], place[first])]
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,8 +217,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
             doc, start, count, gram, key = anchored_runs(data, ends, min_bytes)
             flags = [np.frombuffer(b"".join(f), "<u4") + begins[i] for i, f in enumerate(batch.column("flags").to_pylist())]
             kept = np.isin(gram, np.concatenate(flags)) if flags else np.zeros(0, bool)
-            doc, start, size, key = doc[kept], start[kept], count[kept] + min_bytes - 1, key[kept]
             ids, prints = _ids(batch.column("doc")), _ids(batch.column("print"))
+            names = np.unique(np.frombuffer(b"".join(n for own in batch.column("common").to_pylist() for n in own), "<u8"))
+            common = kept & np.isin(_names(key, buckets), names)
+            singles = single_strings(data.tobytes(), begins, doc[common], start[common], count[common], ids, prints) if common.any() else []
+            kept &= ~common
+            doc, start, size, key = doc[kept], start[kept], count[kept] + min_bytes - 1, key[kept]
             order = np.lexsort((start, prints[doc], ids[doc]))
             raw, seen, new = data.tobytes(), set(), np.zeros(len(order), bool)
             for i, a, b in zip(order.tolist(), start[order].tolist(), (start + size)[order].tolist()):
@@ -180,9 +238,19 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
             rows += [(b, b"", sizes.astype("<u4"), d, p, a) for b, sizes, d, p, a in
                      _by(_bucket(ids[doc][old].astype(np.uint64) * np.uint64(FACTOR), buckets), size[old], ids[doc][old],
                          prints[doc][old], at[old])]
-            yield _batch(rows, PASSAGES)
+            yield _batch(rows + singles, PASSAGES)
+
+    def match_digests(passages: pa.Table) -> pa.Table:
+        digest = _joined(passages.column("text"), "<u8").reshape(-1, 2)
+        doc, prints, start = (_joined(passages.column(c), t) for c, t in (("docs", "<i8"), ("prints", "<i8"), ("starts", "<u4")))
+        order = np.lexsort((start, prints, doc, digest[:, 1], digest[:, 0]))
+        again = order[1:][(digest[order[1:]] == digest[order[:-1]]).all(1)]
+        left = start[again].astype(np.int64)
+        return _removals(doc[again], prints[again], left, left + min_bytes)
 
     def sort_bucket(passages: pa.Table) -> pa.Table:
+        if passages.column("bucket")[0].as_py() >= buckets:
+            return match_digests(passages)
         size, doc, prints, start = (_joined(passages.column(c), t) for c, t in
                                     (("sizes", "<u4"), ("docs", "<i8"), ("prints", "<i8"), ("starts", "<u4")))
         size, start = size.astype(np.int64), start.astype(np.int64)
@@ -212,15 +280,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
                 rows = order[owner[left]]
                 gone.append((rows, start[rows] + inside[left], start[rows] + inside[right] + min_bytes))
         rows, left, right = map(np.concatenate, zip(*gone))
-        out, pairs = [], np.stack([left, right], 1).astype("<i8")
-        for one, own_prints, own_pairs in _by(doc[rows], prints[rows], pairs):
-            out += [(one, p, own) for p, own in _by(own_prints, own_pairs)]
-        return pa.Table.from_batches([_batch(out, REMOVALS)])
+        return _removals(doc[rows], prints[rows], left, right)
 
     flags = (docs.select("doc", "text").mapInArrow(name_grams, ANCHORS).groupBy("bucket").applyInArrow(find_repeated, FLAGS)
-             .groupBy("doc").agg(F.collect_list("places").alias("flags")).withColumnRenamed("doc", "flagged"))
+             .groupBy("doc").agg(F.collect_list("places").alias("flags"), F.collect_list("common").alias("common")).withColumnRenamed("doc", "flagged"))
     passages = (docs.join(flags, F.col("doc") == F.col("flagged"))
-                .select("doc", "print", "text", "flags").mapInArrow(cut_passages, PASSAGES))
+                .select("doc", "print", "text", "flags", "common").mapInArrow(cut_passages, PASSAGES))
     return passages.groupBy("bucket").applyInArrow(sort_bucket, REMOVALS)
 
 
