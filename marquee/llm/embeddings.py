@@ -16,6 +16,8 @@ from marquee.tables import load_table
 
 #: Vectors of one bucket that are compared with each other at a time.
 BLOCK_ROWS = 1024
+#: Vectors that one group of comparisons holds in memory, on average.
+GROUP_ROWS = 8 * BLOCK_ROWS
 
 
 def tables_needed(min_cosine: float, bits: int, recall: float) -> int:
@@ -69,6 +71,15 @@ def _links_in(left: pd.DataFrame, right: pd.DataFrame | None, table: int, min_co
     return pd.DataFrame({"node": node, "links": new @ weight, "low": low})
 
 
+def comparison_groups(sizes: DataFrame, least: int) -> int:
+    """Groups to deal comparisons into, so that none grows with the data: ``least``, or more if buckets are large.
+
+    A vector takes part in as many comparisons as its bucket has ``blocks``.
+    """
+    copies = sizes.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0
+    return max(least, math.ceil(copies / GROUP_ROWS))
+
+
 def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                      min_cosine: float = 0.9, bits: int = 10, recall: float = 0.995, seed: int = 7) -> DataFrame:
     """Link vectors whose cosine is ``min_cosine`` or more, and group what links connect.
@@ -117,9 +128,9 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
 
     placed = nodes.where("node is not null").select(
         "node", "copies", "unit", "keys", "dims", F.posexplode("keys").alias("table", "key"))
-    sizes = placed.groupBy("dims", "table", "key").count().where("count > 1").select(
-        F.col("dims").alias("d"), F.col("table").alias("t"), F.col("key").alias("k"),
-        F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
+    sizes = staged(placed.groupBy("dims", "table", "key").count().where("count > 1").select(
+        F.col("dims").alias("d"), F.col("table").alias("t"), F.col("key").alias("k"), "count",
+        F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")), "bucket-sizes")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     compared = (placed.join(sizes, (F.col("dims") == F.col("d")) & (F.col("table") == F.col("t")) & (F.col("key") == F.col("k")))
@@ -127,7 +138,7 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
                 .select("node", "copies", "unit", "keys", "table", "block",
                         F.struct("dims", "table", "key", F.least("block", "other").alias("a"),
                                  F.greatest("block", "other").alias("b")).alias("meeting")))
-    tasks = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = comparison_groups(sizes, 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def compare(meetings: pd.DataFrame) -> pd.DataFrame:
         out = [pd.DataFrame({"node": [], "links": [], "low": []}, dtype="int64")]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from marquee.llm import embeddings
 from marquee.llm.components import connected_components
 from marquee.llm.embeddings import embedding_groups
 from marquee.llm.simhash import close_fingerprints, simhash_groups
@@ -99,3 +100,15 @@ def test_embedding_groups_equal_brute_force(spark):
     assert [(got[i].n_links, got[i].kept) for i in range(n, n + 5)] == [(0, True)] * 5
     assert (got[n + 5].n_links, got[n + 6].component_id, got[n + 6].kept) == (1, n + 5, False)
     assert embedding_groups(df.limit(0)).count() == 0
+
+
+def test_groups_of_comparisons_stay_bounded(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    close = rng.standard_normal(8) + rng.standard_normal((400, 8)) * 0.01
+    df = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(close)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(embeddings, "GROUP_ROWS", 64)
+    dealt, count = [], embeddings.comparison_groups
+    monkeypatch.setattr(embeddings, "comparison_groups", lambda sizes, least: dealt.append(count(sizes, least)) or dealt[-1])
+    assert {(r.n_links, r.component_id) for r in embedding_groups(df).collect()} == {(399, 0)}
+    assert dealt[0] >= 400 * 400 / 32 / 64
