@@ -42,8 +42,8 @@ PART_BYTES = 1 << 16
 #: Parts joined in one step, and steps enough for the longest text a column can hold.
 JOINED_AT_ONCE, STEPS = 64, 3
 #: Distinct words in a file, and words of all its documents; both bound a task's memory.
-FILE_WORDS, FILE_TOTAL = 400_000, 16_000_000
-DOCS_AT_ONCE = 500
+FILE_WORDS, FILE_TOTAL = 200_000, 8_000_000
+DOCS_AT_ONCE = 100
 #: White space, except blanks and line ends.
 RARE_SPACE = SPACE.replace("\\t-\\r ", "\\t\\x0b-\\r")
 #: A word with the white space before it.  Both tokenizers begin anew at a blank or line end after a word.
