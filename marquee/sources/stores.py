@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.sources.loads import has_file, subfolders
+
 
 def new_snapshot_id() -> str:
     """A creation-time ordered, unique snapshot id."""
@@ -27,25 +29,26 @@ def publish_snapshot(df: DataFrame, dest: str, fmt: str = "parquet") -> DataFram
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def latest_snapshot_path(spark: SparkSession, dest: str) -> str | None:
+def latest_snapshot_path(dest: str) -> str | None:
     """Path of the newest snapshot under ``dest``, or None when there is none."""
-    return max(committed_folders(spark, f"{dest.rstrip('/')}/snapshot=*"), default=None)
+    return max(committed_folders(dest, "snapshot"), default=None)
 
 
-def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders matching a glob ``pattern`` whose write ended well, sorted by path.
+def committed_folders(folder: str, *levels: str) -> list[str]:
+    """Folders ``<levels[0]>=.../<levels[1]>=...`` under ``folder`` whose write ended well, sorted by path.
 
     Spark leaves a ``_SUCCESS`` file when a write has committed, also an empty
     one; a folder without it is unfinished.  Errors of the storage are raised.
     """
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
-    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
-    return sorted(status.getPath().getParent().toString() for status in found or ())
+    paths = [folder.rstrip("/")]
+    for level in levels:
+        paths = [f"{path}/{name}" for path in paths for name in subfolders(path) if name.startswith(f"{level}=")]
+    return [path for path in paths if has_file(f"{path}/_SUCCESS")]
 
 
 def read_latest_snapshot(spark: SparkSession, dest: str, fmt: str = "parquet") -> DataFrame:
     """The newest snapshot under ``dest``."""
-    path = latest_snapshot_path(spark, dest)
+    path = latest_snapshot_path(dest)
     if path is None:
         raise FileNotFoundError(f"no snapshot under {dest}")
     return spark.read.format(fmt).load(path)

@@ -81,7 +81,7 @@ def test_snapshots_replace_without_deleting(spark, tmp_path):
 
 def test_newest_finished_snapshot_counts(spark, tmp_path):
     dest = str(tmp_path / "export")
-    assert stores.latest_snapshot_path(spark, dest) is None
+    assert stores.latest_snapshot_path(dest) is None
     with pytest.raises(FileNotFoundError):
         stores.read_latest_snapshot(spark, dest)
     rows = spark.createDataFrame([(1,)], "x int")
@@ -91,4 +91,4 @@ def test_newest_finished_snapshot_counts(spark, tmp_path):
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{dest}/snapshot=9unfinished")
     assert stores.read_latest_snapshot(spark, dest).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
-        stores.latest_snapshot_path(spark, "nosuchstore://bucket/export")
+        stores.latest_snapshot_path("nosuchstore://bucket/export")
