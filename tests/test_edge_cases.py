@@ -68,7 +68,7 @@ def test_similar_for_one_movie_equals_full_computation(spark, ratings_small):
 
 
 def test_neighbours_without_all_pairs_equal_the_full_computation(spark, ratings_small):
-    for min_pairs in (0, 5, 20, 60):
+    for min_pairs in (0, 1, 5, 20, 35):
         exact = similarity.similar_movies_all(similarity.movie_similarities(ratings_small), 0.9, min_pairs, 5)
         assert sorted(rows(similarity.approx_movie_neighbours(ratings_small, 0.9, min_pairs, 5))) == sorted(rows(exact))
 
@@ -79,7 +79,8 @@ def test_heavy_viewers_lose_no_neighbours(spark):
         "user_id", "movie_id", "int(1 + user_id % 5) rating")
     rare = spark.range(100).selectExpr("0 user_id", "1000 + id movie_id", "3 rating")
     ratings = common.unionByName(rare)
-    assert similarity.rankable_ratings(ratings, 50).select("movie_id").distinct().count() == 200
+    late = similarity._busiest_raters(ratings.withColumn("c", F.lit(1)), 25)
+    assert late.groupBy("movie_id").count().where("count > 25").count() == 0 and late.where("movie_id >= 1000").count() == 100
     assert similarity.approx_movie_neighbours(ratings).count() == 200 * 10
 
 
