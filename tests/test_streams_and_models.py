@@ -8,6 +8,7 @@ import io
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,16 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "obs_date" not in plan
 
 
+def test_best_candidates_equal_a_full_sort():
+    rnd = np.random.default_rng(1)
+    users, movies = rnd.integers(-2, 3, (60, 3)).astype(float), rnd.integers(-2, 3, (90, 3)).astype(float)
+    scores = users @ movies.T  # whole numbers, many of them equal
+    for k in (1, 7, 90, 200):
+        places, found = recommend._best_candidates(users, movies, k)
+        want = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        assert (places == want).all() and (found == np.take_along_axis(scores, want, axis=1)).all()
+
+
 def test_candidate_blocks_give_the_same_top_k(spark):
     ratings = load_table(spark, sf_dir("sf0.001"), "ratings")
     rm = recommend.fit_rating_model(ratings)
