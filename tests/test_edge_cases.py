@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from decimal import Decimal
 
 import pytest
@@ -262,6 +263,19 @@ def test_sliding_window_example(spark):
     assert [(u, n, r) for _, u, n, r in top] == [("/a", 1, 1), ("/b", 1, 2)]
 
 
+@pytest.mark.parametrize("slide_s", [1, 7])
+def test_rankings_without_rare_urls_equal_those_of_all_windows(spark, slide_s):
+    # Made-up counts: a few steady URLs, many rare ones, hits without a URL and gaps without any.
+    rnd = random.Random(6)
+    hits = [(sec, f"/{min(int(rnd.paretovariate(0.5)), 400)}" if rnd.random() < 0.95 else None, rnd.randint(1, 3))
+            for sec in range(0, 4000) if not 900 < sec < 1500 for _ in range(2)]
+    buckets = spark.createDataFrame(hits, "sec bigint, url string, n bigint")
+    for k in (1, 10, 60):
+        want = logs.top_urls_per_window(logs.windows_from_seconds(buckets, 300, slide_s), k)
+        got = logs.top_urls_from_seconds(buckets, k, 300, slide_s)
+        assert got.exceptAll(want).count() == 0 and got.count() == want.count()
+
+
 def test_sliding_windows_cross_chunk_boundaries(spark):
     # Brute force over a made-up burst that straddles several chunk boundaries.
     import random
