@@ -46,7 +46,7 @@ class WordFeatures(dict):
         return zlib.crc32(name.encode("utf-8", "surrogatepass")) & self.mask
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        shape = RUN.sub(r"\1", word[:200].translate(KINDS))
+        shape = RUN.sub(r"\1", word.translate(KINDS))
         names = {"shape " + shape}
         for letters in LETTERS.findall(word.lower()):
             names.add("word " + letters)

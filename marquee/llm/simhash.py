@@ -47,6 +47,11 @@ def fingerprint_column(text: Column, shingle_words: int) -> Column:
     return of_batch(text)
 
 
+def fingerprint_digits(fingerprint: Column) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
 def _ball(radius: int) -> list[int]:
     """All 64-bit masks with at most ``radius`` bits set, as signed integers."""
     masks = {0}
@@ -97,7 +102,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     named = nodes.join(groups, F.col("node") == F.col("at"), "left").select(
         F.col("fp").alias("of"), F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, F.col("fp") == F.col("of")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", fingerprint_digits(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def simhash_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marquee.llm.features import WordFeatures
 from marquee.llm.linear import fit
 from marquee.llm.quality_model import quality_scores
 from marquee.llm.quality_rules import BASE_RULES, MORE_RULES, passing, quality_verdicts
@@ -125,3 +126,17 @@ def test_stages_take_odd_rows(spark):
         assert stage(spark, odd, folder).count() >= 1 or name == "quality rules", name
     single = corpus_pipeline.keep_one_of_each_group(spark, odd, folder)
     assert single.where("doc_id = 4").count() == 1 and single.where("doc_id in (1, 2, 3)").count() == 1
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    one, two, three = prose(3, seed=8)
+    docs = documents(spark, [one, two, three]).unionByName(documents(spark, [one, one, three], first_id=1))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    # Row 1 has the text of row 0 and goes, as does one of the equal rows with id 2 of each text.
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(0, one), (1, two), (2, three)])
+
+
+def test_marks_far_into_a_word_count():
+    features = WordFeatures(20)
+    assert set(features["x" * 300 + "?!"]) != set(features["x" * 300])
