@@ -32,14 +32,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of several rows with one id, one stays.  Rows without an id stay: nothing
-    tells which of them to keep.
+    Rows that share an id are judged each by its own text: of those with equal
+    fingerprints one stays.  Rows without an id stay: nothing tells which of
+    them to keep.
     """
     groups = simhash.simhash_groups(docs, shingle_words=3, max_distance=2)
-    # The list of dropped ids grows with the corpus, so it is joined by a shuffle at every size.
-    others = groups.where("doc_id != component_id").select("doc_id").distinct().hint("merge")
-    firsts = docs.where("doc_id is not null").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return firsts.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    key = ["doc_id", "fingerprint"]
+    # The list of dropped texts grows with the corpus, so it is joined by a shuffle at every size.
+    others = groups.where("doc_id != component_id").select(*key).distinct().hint("merge")
+    prints = simhash.fingerprint_digits(simhash.fingerprint_column(F.col("text"), shingle_words=3))
+    rows = docs.where("doc_id is not null").select("doc_id", prints.alias("fingerprint"), F.struct("*").alias("row"))
+    firsts = rows.join(others, key, "left_anti").dropDuplicates(key).select("row.*")
+    return firsts.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
