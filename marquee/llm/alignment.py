@@ -20,7 +20,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import cache, reduce
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +47,7 @@ DOCS_AT_ONCE = 100
 #: White space, except blanks and line ends.
 RARE_SPACE = SPACE.replace("\\t-\\r ", "\\t\\x0b-\\r")
 #: A word with the white space before it.  Both tokenizers begin anew at a blank or line end after a word.
-WORDS = re.compile(rf"[{SPACE}]*[^{SPACE}]+(?:[{RARE_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+WORDS = re.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:[{RARE_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
 WORD_START = re.compile(rb"(?<=[!-~])[ \n]")
 DOCS_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                "groups_sha256 string")
@@ -90,10 +90,15 @@ class TokenPair:
         self.second_bytes = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
         self.blank = model.piece_to_id("▁")
+        self.first_sizes = [len(self.first_bytes.get(i, b"")) for i in range(max(self.first_bytes) + 1)]
+        self.second_sizes = list(map(len, self.second_bytes))
+        self.names = list(map(str, range(max(len(self.first_sizes), len(self.second_sizes)))))
+        #: Byte-level tokens of a text that nothing changed before always join to that text.
+        self.keeps_bytes = self.first.normalizer is None
 
     def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids by both for each of several words that begin with a blank or a line end."""
-        first = self.first.encode_batch(words, add_special_tokens=False)
+        first = self.first.encode_batch_fast(words, add_special_tokens=False)
         # The model puts a blank before each text; before a line end it is a piece of its own and not wanted.
         second = self.second.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
         for word, a, b in zip(words, first, second):
@@ -101,21 +106,30 @@ class TokenPair:
 
     def covers(self, word: bytes, a: list[int], b: list[int]) -> bool:
         """Whether both lists of ids stand for just these bytes."""
-        return (b"".join(map(self.first_bytes.__getitem__, a)) == word
-                and b"".join(map(self.second_bytes.__getitem__, b)) == word)
+        return (b"".join(map(self.second_bytes.__getitem__, b)) == word
+                and (self.keeps_bytes or b"".join(map(self.first_bytes.__getitem__, a)) == word))
 
     def link(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
         """Groups and links of ids that cover the same bytes; a link is the first id times 2^32 and the second."""
-        ends_a = list(accumulate(len(self.first_bytes[k]) for k in a))
-        ends_b = list(accumulate(len(self.second_bytes[k]) for k in b))
-        groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            gap = ends_a[i] - ends_b[j]
-            i, j = i + (gap <= 0), j + (gap >= 0)
-            if not gap:
-                groups.append(_group(a[from_a:i], b[from_b:j]))
-                from_a, from_b = i, j
+        if not a:
+            return "", []
+        names, sizes_a, sizes_b, n = self.names, self.first_sizes, self.second_sizes, len(a)
+        x, y, i, j = a[0], b[0], 1, 1
+        of_a, of_b, gap = names[x], names[y], sizes_a[x] - sizes_b[y]  # gap: bytes by which the first list is ahead
+        groups, links = [], [x << 32 | y]
+        while gap or i < n:
+            if gap < 0:
+                x, i = a[i], i + 1
+                of_a, gap = f"{of_a},{names[x]}", gap + sizes_a[x]
+            elif gap:
+                y, j = b[j], j + 1
+                of_b, gap = f"{of_b},{names[y]}", gap - sizes_b[y]
+            else:
+                groups.append(f"{of_a}|{of_b}")
+                x, y, i, j = a[i], b[j], i + 1, j + 1
+                of_a, of_b, gap = names[x], names[y], sizes_a[x] - sizes_b[y]
+            links.append(x << 32 | y)
+        groups.append(f"{of_a}|{of_b}")
         return ";".join(groups), links
 
 
