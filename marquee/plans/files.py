@@ -87,10 +87,13 @@ def save_movie_similarities(spark: SparkSession, ratings_path: str, dest: str) -
     """Similarity of every co-rated pair from ``::`` rating files, saved unfiltered as a typed table.
 
     Lines whose rating is empty or unreadable are ignored.  The pairs are
-    published as a new snapshot under ``dest`` and returned read back.
+    published as a new snapshot under ``dest`` and returned read back.  A copy
+    under ``dest/by-movie`` is laid out for looking up single movies.
     """
     ratings = delimited.read_ratings_double_colon(spark, ratings_path).where(F.col("rating").isNotNull())
-    return stores.publish_snapshot(similarity.movie_similarities(ratings), dest)
+    pairs = stores.publish_snapshot(similarity.movie_similarities(ratings), dest)
+    stores.publish_snapshot(similarity.by_movie(pairs), f"{dest.rstrip('/')}/by-movie")
+    return pairs
 
 
 def ingest_records(spark: SparkSession, lines_path: str, schema: str, required: tuple[str, ...],

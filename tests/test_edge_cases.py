@@ -190,6 +190,20 @@ def test_bfs_and_separation(spark, adjacency):
     assert rows(graph.degrees_of_separation(adjacency, 1, 1)) == [(0, 0)]
 
 
+def test_separation_from_both_ends_equals_distances(spark):
+    # A made-up chain of small circles with shortcuts, dead ends and repeated entries.
+    rnd = random.Random(9)
+    lines = [(h, [rnd.choice([h + 1, h + 1, h + 2, h - 1, h, 100 + h]) for _ in range(rnd.randint(0, 4))]) for h in range(25) for _ in "ab"]
+    adjacency = spark.createDataFrame(lines, "hero_id bigint, neighbors array<bigint>")
+    distances = dict(rows(graph.bfs_distances(adjacency, 0, 30)))
+    for target in (1, 5, 9, 105):
+        d = distances.get(target)
+        entries = sum(n.count(target) for h, n in lines if d and distances.get(h) == d - 1)
+        assert rows(graph.degrees_of_separation(adjacency, 0, target, 30)) == [(d, entries)]
+        if d:
+            assert rows(graph.degrees_of_separation(adjacency, 0, target, d - 1)) == [(None, 0)]
+
+
 def test_wide_rows_latest_wins(spark):
     r = spark.createDataFrame([(1, 10, 5, 1), (1, 10, 2, 2), (1, 20, 4, 1), (1, 20, 4, 1), (1, 30, 1, None),
                                (1, 30, 3, 0), (1, 40, 2, 7), (1, 40, 3, 7)], RATINGS)

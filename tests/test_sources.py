@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.plans import files
 from marquee.sources import delimited, names, stores, text
@@ -92,3 +93,17 @@ def test_newest_finished_snapshot_counts(spark, tmp_path):
     assert stores.read_latest_snapshot(spark, dest).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
         stores.latest_snapshot_path("nosuchstore://bucket/export")
+
+
+def test_one_movie_is_looked_up_in_few_files(spark, tmp_path):
+    # Made-up ratings: 80 viewers who rated 40 movies each.
+    lines = [f"{u}::{m}::{1 + (u + m) % 5}::1" for u in range(80) for m in range(u % 10, 200 + u % 10, 5)]
+    (tmp_path / "ratings").write_text("\n".join(lines) + "\n")
+    pairs = files.save_movie_similarities(spark, str(tmp_path / "ratings"), str(tmp_path / "saved"))
+    saved = stores.read_latest_snapshot(spark, str(tmp_path / "saved" / "by-movie"))
+    assert saved.count() == 2 * pairs.count() > 0
+    for movie in (0, 7, 150):
+        mine = saved.where(F.col("movie_id") == movie)
+        want = pairs.where((F.col("movie1") == movie) | (F.col("movie2") == movie))
+        assert mine.count() == want.count() > 0
+        assert mine.select(F.input_file_name()).distinct().count() <= 2
