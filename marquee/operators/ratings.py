@@ -15,7 +15,7 @@ Top-k lists use ``orderBy().limit()``, which plans a per-partition top-k
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marquee.operators.dimensions import attach_to_large, attach_to_small
 
@@ -98,3 +98,23 @@ def viewer_history(ratings: DataFrame, movies: DataFrame, user: int = 1) -> Data
 def movie_title_lookup(movies: DataFrame, movie_id: int) -> DataFrame:
     """``title`` of one movie; no row when the id is absent."""
     return movies.where(F.col("movie_id") == F.lit(movie_id)).select("title")
+
+
+def monthly_charts(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """``month, rank, movie_id, title, n, previous_rank, months_on_chart``: each month's ``k`` most rated movies.
+
+    Months are UTC and every dated row counts.  ``previous_rank`` is the place in
+    the calendar month before, also below the chart; ``months_on_chart`` counts
+    the months on the chart so far, this one included.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    counts = (ratings.where(F.col("rated_at").isNotNull())
+              .groupBy(F.trunc(day, "month").alias("month"), "movie_id").agg(F.count("*").alias("n")))
+    # A month or a movie has no more rows here than there are movies or months.
+    placed = counts.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.desc("n"), "movie_id")))
+    of_movie = Window.partitionBy("movie_id").orderBy("month")
+    follows = F.lag("month").over(of_movie) == F.add_months("month", -1)
+    charts = placed.select("*", F.when(follows, F.lag("rank").over(of_movie)).alias("previous_rank"),
+                           F.count(F.when(F.col("rank") <= k, 1)).over(of_movie).alias("months_on_chart")).where(F.col("rank") <= k)
+    return attach_to_small(charts, movies, "movie_id", ["title"]).select(
+        "month", "rank", "movie_id", "title", "n", "previous_rank", "months_on_chart")

@@ -10,7 +10,7 @@ Applying the same batch twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 PROFILE = ("age", "gender", "occupation", "zip")
 
@@ -38,3 +38,21 @@ def upsert(current: DataFrame, incoming: DataFrame, key: str = "user_id",
 def younger_than(viewers: DataFrame, age: int = 20) -> DataFrame:
     """Viewers with ``age < age``; a null age never matches."""
     return viewers.where(F.col("age") < age)
+
+
+def profile_history(current: DataFrame, updates: DataFrame, key: str = "user_id", order_by: str = "updated_at",
+                    attrs: tuple[str, ...] = PROFILE) -> DataFrame:
+    """``user_id``, the profile, ``valid_from``, ``valid_to``: every version of each profile and when it held.
+
+    The stored profile comes first, with no ``valid_from``; then one version for
+    each time of change, chosen as in :func:`latest_changes`.  A version that
+    changes nothing is left out.  Repeated changes make no difference.
+    """
+    profile = F.struct(*attrs)
+    changes = updates.groupBy(key, F.col(order_by).alias("valid_from")).agg(F.max(profile).alias("profile"))
+    first = current.select(key, F.lit(None).cast("timestamp").alias("valid_from"), profile.alias("profile"))
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first("valid_from"))
+    versions = (first.unionByName(changes).withColumn("before", F.lag("profile").over(in_order))
+                .where(~F.col("profile").eqNullSafe(F.col("before"))))
+    return versions.select(key, *(F.col(f"profile.{a}").alias(a) for a in attrs), "valid_from",
+                           F.lead("valid_from").over(in_order).alias("valid_to"))

@@ -299,6 +299,44 @@ def viewers_upsert_job(spark: SparkSession, folder: str, dest: str | None = None
     return stores.write_keyed_table(merged, dest or scratch_path(spark, "viewers"))
 
 
+VIEWER_PROFILE_HISTORY_SQL = """
+WITH changes AS (
+  SELECT user_id, updated_at AS valid_from, age, gender, occupation, zip FROM viewer_updates
+  QUALIFY row_number() OVER (PARTITION BY user_id, updated_at ORDER BY age DESC NULLS LAST, gender DESC NULLS LAST,
+                             occupation DESC NULLS LAST, zip DESC NULLS LAST) = 1),
+versions AS (SELECT user_id, NULL AS valid_from, age, gender, occupation, zip FROM viewers UNION ALL SELECT * FROM changes),
+changed AS (
+  SELECT * FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY valid_from NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR age IS DISTINCT FROM lag(age) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w
+       OR occupation IS DISTINCT FROM lag(occupation) OVER w OR zip IS DISTINCT FROM lag(zip) OVER w)
+SELECT user_id, age, gender, occupation, zip, valid_from,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM changed
+"""
+
+
+def viewer_profile_history_job(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Every version of each viewer's profile, stored at a new location and read back."""
+    history = viewers.profile_history(load_table(spark, folder, "viewers"), load_table(spark, folder, "viewer_updates"))
+    return stores.write_keyed_table(history, dest or scratch_path(spark, "viewer-history"))
+
+
+MONTHLY_MOVIE_CHARTS_SQL = """
+WITH counts AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', to_timestamp(rated_at))) AS DATE) AS month, movie_id, count(*) AS n
+  FROM ratings WHERE rated_at IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY n DESC, movie_id) AS INTEGER) AS rank FROM counts)
+SELECT p.month, p.rank, p.movie_id, m.title, p.n, b.rank AS previous_rank,
+       (SELECT count(*) FROM placed e WHERE e.movie_id = p.movie_id AND e.month <= p.month AND e.rank <= 10) AS months_on_chart
+FROM placed p LEFT JOIN placed b ON b.movie_id = p.movie_id AND b.month = p.month - INTERVAL 1 MONTH
+LEFT JOIN movies m ON m.movie_id = p.movie_id WHERE p.rank <= 10
+"""
+
+
+def monthly_movie_charts_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each month's most rated movies, with their place in the month before."""
+    return R.monthly_charts(_ratings(spark, folder), _movies(spark, folder), k)
+
+
 YOUNG_VIEWERS_SQL = _MERGED_VIEWERS + "SELECT * FROM merged WHERE age < 20"
 
 
