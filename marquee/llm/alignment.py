@@ -15,6 +15,7 @@ once, with the links in it, and gives documents as lists of words.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import uuid
 from array import array
@@ -27,6 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -48,6 +50,8 @@ DOCS_AT_ONCE = 100
 RARE_SPACE = SPACE.replace("\\t-\\r ", "\\t\\x0b-\\r")
 #: A word with the white space before it.  Both tokenizers begin anew at a blank or line end after a word.
 WORDS = re.compile(rf"[{SPACE}]*+[^{SPACE}]++(?:[{RARE_SPACE}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+#: How byte-level tokenizers split a text before they merge: endings, letters, digits, other marks, white space.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_START = re.compile(rb"(?<=[!-~])[ \n]")
 DOCS_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                "groups_sha256 string")
@@ -79,35 +83,38 @@ class TokenPair:
     """A byte-level tokenizer and a SentencePiece model, and the bytes of all their ids."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.first, self.second = Tokenizer.from_file(byte_level), sentencepiece.SentencePieceProcessor(model_file=pieces)
-        self.first.encode_special_tokens = True  # control strings inside texts are text
+        read = Tokenizer.from_file(byte_level)
+        vocabulary, model = read.get_vocab(with_added_tokens=False), json.loads(read.to_str())["model"]
+        merged = [vocabulary[m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+        if merged != sorted(merged) or read.normalizer is not None:
+            raise ValueError(f"{byte_level}: not a byte-level vocabulary in order of merging, without a normalizer")
         # Byte-level vocabularies write printable bytes as themselves and all others as characters from U+0100 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
         byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
-        self.first_bytes = {i: bytes(byte_of.get(c, 63) for c in token) for token, i in self.first.get_vocab().items()}
-        model = self.second
-        self.second_bytes = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
-                             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-        self.blank = model.piece_to_id("▁")
+        control = read.get_added_tokens_decoder()  # no text is encoded to these
+        self.first_bytes = {i: bytes(map(byte_of.__getitem__, token)) for token, i in vocabulary.items() if i not in control}
+        # For single words, this encoder takes a third of the time of the one that reads the file.
+        self.first = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                                       mergeable_ranks={token: i for i, token in self.first_bytes.items()})
+        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
+                             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.blank = self.second.piece_to_id("▁")
         self.first_sizes = [len(self.first_bytes.get(i, b"")) for i in range(max(self.first_bytes) + 1)]
         self.second_sizes = list(map(len, self.second_bytes))
         self.names = list(map(str, range(max(len(self.first_sizes), len(self.second_sizes)))))
-        #: Byte-level tokens of a text that nothing changed before always join to that text.
-        self.keeps_bytes = self.first.normalizer is None
 
     def encode(self, words: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Ids by both for each of several words that begin with a blank or a line end."""
-        first = self.first.encode_batch_fast(words, add_special_tokens=False)
         # The model puts a blank before each text; before a line end it is a piece of its own and not wanted.
         second = self.second.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
-        for word, a, b in zip(words, first, second):
-            yield a.ids, (b[1:] if word[0] != " " else b or [self.blank])
+        for word, a, b in zip(words, map(self.first.encode_ordinary, words), second):
+            yield a, (b[1:] if word[0] != " " else b or [self.blank])
 
     def covers(self, word: bytes, a: list[int], b: list[int]) -> bool:
         """Whether both lists of ids stand for just these bytes."""
-        return (b"".join(map(self.second_bytes.__getitem__, b)) == word
-                and (self.keeps_bytes or b"".join(map(self.first_bytes.__getitem__, a)) == word))
+        return b"".join(map(self.second_bytes.__getitem__, b)) == word == b"".join(map(self.first_bytes.__getitem__, a))
 
     def link(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
         """Groups and links of ids that cover the same bytes; a link is the first id times 2^32 and the second."""

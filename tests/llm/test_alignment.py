@@ -93,6 +93,13 @@ def test_stored_documents(spark, tmp_path, whole_texts):
     check(spark, load_table(spark, sf_dir("sf0.001"), "documents"), tmp_path, whole_texts)
 
 
+def test_several_files_of_words(spark, tmp_path, whole_texts, monkeypatch):
+    monkeypatch.setattr(alignment, "DOCS_AT_ONCE", 5)
+    monkeypatch.setattr(alignment, "FILE_WORDS", 300)
+    check(spark, documents(spark, prose(60) + odd_texts(60)), tmp_path, whole_texts)
+    assert len(list((tmp_path / "out").iterdir())) > 6
+
+
 def test_no_rows(spark, tmp_path):
     assert align_documents(documents(spark, []), *map(tokenizer_path, FILES), str(tmp_path / "none")).count() == 0
 
