@@ -49,6 +49,19 @@ def test_blocked_self_join_equals_unblocked(spark):
         sorted(rows(similarity.movie_similarities(r, block_rows=10_000)))
 
 
+def test_pairs_are_added_up_where_they_are_formed(spark):
+    huge = 2**40  # ids beyond 32 bits
+    ratings = [(u, m, (u * m) % 5 + 1) for u in range(12) for m in range(1, 9)] + [(1, 2, 4), (2, None, 3), (3, 4, None)]
+    near, far = (spark.createDataFrame([(u, m and m + add, r) for u, m, r in ratings], "user_id long, movie_id long, rating int")
+                 for add in (0, huge))
+    sims = similarity.movie_similarities(near)
+    plan = sims._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(movie1" not in plan
+    moved = similarity.movie_similarities(far).collect()
+    assert sorted((r[0] - huge, r[1] - huge, r[2], r[3]) for r in moved) == sorted(map(tuple, sims.collect()))
+
+
+
 def test_similar_movies_thresholds_are_strict(spark):
     # Movie 1 and 2: 51 co-raters -> kept; movie 1 and 3: exactly 50 co-raters -> excluded.
     data = [(u, 1, 5, 0) for u in range(51)] + [(u, 2, 5, 0) for u in range(51)] + [(u, 3, 5, 0) for u in range(50)]
