@@ -59,6 +59,8 @@ def test_pairs_are_added_up_where_they_are_formed(spark):
     assert "hashpartitioning(movie1" not in plan
     moved = similarity.movie_similarities(far).collect()
     assert sorted((r[0] - huge, r[1] - huge, r[2], r[3]) for r in moved) == sorted(map(tuple, sims.collect()))
+    ranked = similarity.similar_movies_all(sims, min_pairs=2)
+    assert "hashpartitioning(movie1" not in ranked._jdf.queryExecution().executedPlan().toString()
     both = similarity.by_movie(near)
     assert "rangepartitioning" not in both._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, both.collect())) == sorted(
