@@ -309,6 +309,15 @@ def test_rankings_without_rare_urls_equal_those_of_all_windows(spark, slide_s):
         assert got.exceptAll(want).count() == 0 and got.count() == want.count()
 
 
+def test_rare_urls_are_left_out_before_windows_are_formed(spark):
+    # Made-up counts: two steady URLs and one that is new every second.
+    buckets = spark.createDataFrame([row for sec in range(3000, 4800) for row in ((sec, "/a", 2), (sec, "/b", 3), (sec, f"/{sec}", 1))],
+                                    "sec bigint, url string, n bigint")
+    kept = logs._without_rare_urls(buckets, 2, 300, 3600)
+    inner = kept.where("sec between 3300 and 4499").groupBy("url").agg(F.sum("n").alias("n"))
+    assert {tuple(row) for row in inner.collect()} == {("/a", 2400), ("/b", 3600)}
+
+
 def test_sliding_windows_cross_chunk_boundaries(spark):
     # Brute force over a made-up burst that straddles several chunk boundaries.
     import random
