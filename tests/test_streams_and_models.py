@@ -111,6 +111,15 @@ def test_one_wrong_clock_loses_no_lines(spark):
     assert sorted(tuple(r) for r in counts) == [(url, 1, 300) for url in ("/a", "/b", "/c", "/future")]
 
 
+def test_lines_count_however_late_they_come(spark):
+    root, updates, checkpoint = (tempfile.mkdtemp(prefix="marquee-c-") + "/x" for _ in range(3))
+    # Made-up lines: each is written seven hours before the one that arrived before it.
+    for wave, written in enumerate((BASE, BASE - dt.timedelta(hours=7), BASE - dt.timedelta(hours=14))):
+        _drop(spark, [(BASE + dt.timedelta(seconds=wave), _line("/a", written))], f"{root}/w{wave}")
+        _run(streams.start_log_time_buckets(spark, f"{root}/*", updates, checkpoint, max_files_per_trigger=1))
+    assert streams.log_time_counts_from_updates(spark, updates).count() == 3 * 300
+
+
 def test_log_directory_ingest_reads_each_file_once(spark):
     root = tempfile.mkdtemp(prefix="marquee-spool-")
     dest, ckpt = (tempfile.mkdtemp(prefix="marquee-s-") + "/x" for _ in range(2))
