@@ -77,6 +77,15 @@ def test_stream_buckets_equal_batch_across_restarts(spark):
     assert lt_got.where(F.col("url") == "/late").count() > 0  # two hours late, still counted
 
 
+def test_stored_counts_are_shuffled_once_for_their_windows(spark):
+    dest = tempfile.mkdtemp(prefix="marquee-b-") + "/b"
+    write_batch(spark.createDataFrame([(1, "/a", 2)], streams.BUCKET_SCHEMA), dest, 0)
+    write_batch(spark.createDataFrame([(1, "/a", 3)], streams.BUCKET_SCHEMA), dest, 1)
+    counts = streams.sliding_counts_from_buckets(spark, dest)
+    assert _plan(counts).count("Exchange hashpartitioning") == 1
+    assert counts.count() == 300 and {row["n"] for row in counts.collect()} == {5}
+
+
 def test_replayed_batch_counts_once(spark):
     dest = tempfile.mkdtemp(prefix="marquee-b-") + "/b"
     df = spark.createDataFrame([(1, "/a", 2)], "sec bigint, url string, n bigint")
