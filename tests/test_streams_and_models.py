@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import os
 import tempfile
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -213,6 +214,16 @@ def test_best_candidates_equal_a_full_sort():
         assert (places == want).all() and (found == np.take_along_axis(scores, want, axis=1)).all()
 
 
+def test_best_candidates_are_found_without_ordering_all():
+    rnd = np.random.default_rng(2)
+    users, movies = rnd.normal(size=(100, 10)), rnd.normal(size=(20_000, 10))
+    tracemalloc.start()
+    recommend._best_candidates(users, movies, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(users) * len(movies)  # bytes a prediction; an order of all takes 8 and more of its own
+
+
 def test_candidate_blocks_give_the_same_top_k(spark):
     ratings = load_table(spark, sf_dir("sf0.001"), "ratings")
     rm = recommend.fit_rating_model(ratings)
