@@ -209,6 +209,17 @@ def test_bfs_and_separation(spark, adjacency):
     assert rows(graph.degrees_of_separation(adjacency, 1, 1)) == [(0, 0)]
 
 
+def test_circles_compare_lists_instead_of_forming_pairs(spark, capsys):
+    # A made-up circle of five who all know each other, and one who knows only the first.
+    links = [(a, [b for b in range(1, 6) if b != a]) for a in range(1, 6)] + [(6, [1])]
+    adjacency = spark.createDataFrame(links, "hero_id bigint, neighbors array<bigint>")
+    found = graph.circles(adjacency, spark.createDataFrame([], "hero_id bigint, name string"))
+    found.explain()
+    assert "LeftSemi" not in capsys.readouterr().out
+    got = {hero: (contacts, linked) for hero, _, contacts, linked, _ in rows(found)}
+    assert got == {1: (5, 6), 6: (1, 0)} | {hero: (4, 6) for hero in range(2, 6)}
+
+
 def test_separation_from_both_ends_equals_distances(spark):
     # A made-up chain of small circles with shortcuts, dead ends and repeated entries.
     rnd = random.Random(9)
