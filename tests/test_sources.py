@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,13 +102,14 @@ def test_one_movie_is_looked_up_in_few_files(spark, tmp_path):
     lines = [f"{u}::{m}::{1 + (u + m) % 5}::1" for u in range(80) for m in range(u % 10, 200 + u % 10, 5)]
     (tmp_path / "ratings").write_text("\n".join(lines) + "\n")
     pairs = files.save_movie_similarities(spark, str(tmp_path / "ratings"), str(tmp_path / "saved"))
-    saved = stores.read_latest_snapshot(spark, str(tmp_path / "saved" / "by-movie"))
-    assert saved.count() == 2 * pairs.count() > 0
+    stored = [pq.read_table(file).to_pandas() for file in (tmp_path / "saved").rglob("*.parquet")]
+    assert sum(map(len, stored)) == pairs.count() == pairs.select("movie1", "movie2").distinct().count() > 0
     for movie in (0, 7, 150):
-        mine = saved.where(F.col("movie_id") == movie)
-        want = pairs.where((F.col("movie1") == movie) | (F.col("movie2") == movie))
-        assert mine.count() == want.count() > 0
-        assert mine.select(F.input_file_name()).distinct().count() <= 2
+        assert sum((file["movie1"] == movie).any() for file in stored) <= 2
+        assert sum(((file["movie1"] == movie) | (file["movie2"] == movie)).sum() for file in stored) == pairs.where(
+            (F.col("movie1") == movie) | (F.col("movie2") == movie)).count() > 0
+    # In every file a movie's pairs with earlier ones lie side by side, so that readers skip the rest.
+    assert all(file["movie2"].is_monotonic_increasing for file in stored)
 
 
 def test_a_load_leaves_one_small_file_in_each_part(spark, tmp_path):
