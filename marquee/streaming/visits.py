@@ -44,10 +44,16 @@ def start_visits_job(lines: DataFrame, state: str, checkpoint: str, trigger_seco
     late it comes.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        once = batch.withColumn("line_id", line_id("received_at", "source_file", "line")).dropDuplicates(["line_id"])
-        hits = logs.parse_access_log(once, keep=("line_id", "received_at")).where("host is not null").select(
+        lines = batch.withColumn("line_id", line_id("received_at", "source_file", "line"))
+        hits = logs.parse_access_log(lines, keep=("line_id", "received_at")).select(
             F.floor(F.unix_seconds("received_at") / 3600).alias("hour"), "line_id", "host", "agent", "url", "received_at")
-        add_new_rows(hits, stored_hits(state), f"{batch_id:020d}")
+        # Read twice: for the hours it touches, and for its new requests.  Lines without a request are left out
+        # only then, since Spark would otherwise parse each line once more to find them.
+        hits.persist()
+        try:
+            add_new_rows(hits.where("host is not null").dropDuplicates(["line_id"]), stored_hits(state), f"{batch_id:020d}")
+        finally:
+            hits.unpersist()
 
     return start_batches(lines, handle, checkpoint, trigger_seconds, available_now)
 
