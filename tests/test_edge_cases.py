@@ -7,10 +7,11 @@ import math
 import random
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, graph, logs, people, ratings as R, similarity, spend, viewers, weather, wide, words
+from marquee.operators import catalog, graph, logs, pair_blocks, people, ratings as R, similarity, spend, viewers, weather, wide, words
 
 RATINGS = "user_id bigint, movie_id bigint, rating int, rated_at bigint"
 
@@ -67,6 +68,34 @@ def test_pairs_are_added_up_where_they_are_formed(spark):
         row for a, b, score, n in sims.collect() for row in ((a, b, score, n), (b, a, score, n)))
 
 
+def test_pairs_take_no_copies_of_ratings(spark):
+    # Made-up ratings, enough for several ranges of movies; every third viewer rated some movies twice.
+    rated = [(u, m, (u * m) % 5 + 1) for u in range(900) for m in range(u % 7, 400, 7)]
+    rated += [(u, m, 3) for u, m, _ in rated if u % 3 == 0 and m < 50]
+    ratings = spark.createDataFrame(rated, "user_id long, movie_id long, rating int")
+    sims = similarity.movie_similarities(ratings, block_rows=2000)
+    assert "Exchange" not in sims._jdf.queryExecution().executedPlan().toString() and sims.rdd.getNumPartitions() > 1
+    plain = similarity.co_rated_pairs(ratings).groupBy("movie1", "movie2").agg(
+        similarity.cosine(*(F.sum(F.col(a) * F.col(b)) for a, b in (("rating1", "rating2"), ("rating1", "rating1"), ("rating2", "rating2")))),
+        F.count("*"))
+    assert sorted(map(tuple, sims.collect())) == sorted(map(tuple, plain.collect()))
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 10**6])
+def test_pair_sums_do_not_depend_on_how_many_pairs_are_formed_at_once(at_once, monkeypatch):
+    monkeypatch.setattr(pair_blocks, "PAIRS_AT_ONCE", at_once)
+    rated = [(u, m, 1, (u + m) % 5, ((u + m) % 5) ** 2) for u in range(9) for m in range(12) if (u * m) % 4 != 1]
+    table = pa.table(dict(zip(("user_id", "movie_id", "c", "s", "q"), map(list, zip(*rated)), strict=True)))
+    block = pair_blocks.pack(table.append_column("part", [[0] * len(rated)]).append_column("chunk", [[0] * len(rated)]))["ratings"]
+    batch = pa.table({"mine": block, "others": block}).to_batches()
+    want = {}
+    for u, m, _, s, q in rated:
+        for v, n, _, t, r in rated:
+            if u == v and m < n:
+                want[m, n] = [a + b for a, b in zip(want.get((m, n), [0] * 4), (1, s * t, q, r), strict=True)]
+    got = [tuple(row.values()) for part in pair_blocks.pair_sums(iter(batch), True) for row in part.to_pylist()]
+    assert got == [(*pair, *sums) for pair, sums in sorted(want.items())]
+
 
 def test_similar_movies_thresholds_are_strict(spark):
     # Movie 1 and 2: 51 co-raters -> kept; movie 1 and 3: exactly 50 co-raters -> excluded.
