@@ -81,6 +81,17 @@ def test_pairs_take_no_copies_of_ratings(spark):
     assert sorted(map(tuple, sims.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_frequent_pairs_are_found_across_ranges_of_movies(spark):
+    # Made-up ratings, enough for several ranges of movies.
+    rated = [(u, m, (u * m) % 5 + 1) for u in range(900) for m in range(u % 7, 400, 7 + u % 2)]
+    ratings = spark.createDataFrame(rated, "user_id long, movie_id long, rating int")
+    packed = similarity._pair_sums(similarity._dealt_to_blocks(similarity._per_viewer_movie(ratings), 2000))
+    assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString() and packed.rdd.getNumPartitions() > 1
+    want = similarity.movie_similarities(ratings).where("n_pairs > 40")
+    got = sorted(map(tuple, similarity.frequent_similarities(ratings, 40).collect()))
+    assert got == sorted(map(tuple, want.collect())) and got
+
+
 @pytest.mark.parametrize("at_once", [1, 50, 10**6])
 def test_pair_sums_do_not_depend_on_how_many_pairs_are_formed_at_once(at_once, monkeypatch):
     monkeypatch.setattr(pair_blocks, "PAIRS_AT_ONCE", at_once)
